@@ -187,9 +187,10 @@ def score_models(
 ) -> DataFrame:
     """Holdout RMSE of every model at each of its penalties, in one pass over ``holdout``.
 
-    Returns ``(_g, model, penalty, rmse, n_missing, n_scored)``. ``n_missing`` counts rows
-    whose prediction is null because a key value has no training group; the RMSE is then
-    null as well, rather than a score over a subset.
+    Returns ``(_g, model, penalty, rmse, n_missing, n_scored, rmse_scored)``. ``n_missing``
+    counts rows whose prediction is null because a key value has no training group; ``rmse``
+    is then null, rather than a score over a subset, while ``rmse_scored`` is the RMSE over
+    the rows that have a prediction.
     """
     rows = with_group(holdout, group)
     needed: dict[str, Stage] = {}
@@ -230,6 +231,7 @@ def score_models(
         rmse.alias("rmse"),
         F.col("n_missing").cast("bigint").alias("n_missing"),
         (F.col("n_rows") - F.col("n_missing")).alias("n_scored"),
+        F.sqrt(F.col("sse") / (F.col("n_rows") - F.col("n_missing"))).alias("rmse_scored"),
     )
 
 

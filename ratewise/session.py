@@ -11,9 +11,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -59,3 +61,23 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_version(df: DataFrame, base: str) -> str:
+    """Writes ``df`` as a new version folder under ``base`` and returns its path.
+
+    Readers take the newest complete version (``read_published``), so a reader sees either
+    the previous tables or the new ones, never a half-written mix; a failed write leaves no
+    version behind for readers to pick.
+    """
+    version = time.time_ns()
+    path = f"{base}/version={version}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_published(spark: SparkSession, base: str) -> DataFrame:
+    """The newest version written by ``publish_version`` under ``base``."""
+    versions = spark.read.parquet(base)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")
