@@ -34,6 +34,11 @@ from ratewise.session import materialize, scratch_folder
 GROUP = "_g"
 
 
+def _lit(x: float) -> str:
+    """A double literal in SQL text that reads back as exactly ``x``."""
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
 def penalty_grid(start: float, stop: float, step: float) -> list[float]:
     """``start + i·step`` for every i with the value at most ``stop``; both ends included."""
     n = int(round((stop - start) / step))
@@ -54,14 +59,15 @@ class Stage:
     first: bool = False
     name: str = ""
 
-    def effect(self, lam: float, mu: Column) -> Column:
+    def effect_sql(self, lam: float, mu: str) -> str:
+        """The stage's effect at ``lam`` as SQL text; ``mu`` is the mean's SQL text."""
         if self.first:
-            n = F.col(f"{self.name}_n")
-            return (F.col(f"{self.name}_sr") - n * mu) / (n + F.lit(lam))
-        return F.col(self.columns[_norm(lam)])
+            n = f"{self.name}_n"
+            return f"(({self.name}_sr - {n} * {mu}) / ({n} + {_lit(lam)}))"
+        return self.columns[_norm(lam)]
 
-    def missing(self) -> Column:
-        return F.col(f"{self.name}_n").isNull()
+    def missing_sql(self) -> str:
+        return f"({self.name}_n IS NULL)"
 
 
 @dataclass
@@ -74,35 +80,38 @@ class EffectModel:
     mu: dict
 
     def mu_column(self) -> Column:
-        return mu_column(self.mu)
+        return F.expr(mu_sql(self.mu))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with every stage's columns joined on the row's own keys."""
         return attach_stages(rows, self.stages)
 
+    def prediction_sql(self, lam: float) -> str:
+        mu = mu_sql(self.mu)
+        return "(" + " + ".join([mu] + [st.effect_sql(lam, mu) for st in self.stages]) + ")"
+
     def prediction(self, lam: float) -> Column:
-        mu = self.mu_column()
-        pred = mu
-        for st in self.stages:
-            pred = pred + st.effect(lam, mu)
-        return pred
+        """μ plus every stage's effect at ``lam``; null when a key has no fitted group."""
+        return F.expr(self.prediction_sql(lam))
+
+    def missing_sql(self) -> str:
+        return "(" + " OR ".join(st.missing_sql() for st in self.stages) + ")"
 
     def any_missing(self) -> Column:
-        out = F.lit(False)
-        for st in self.stages:
-            out = out | st.missing()
-        return out
+        return F.expr(self.missing_sql())
 
 
-def mu_column(mu: Mapping) -> Column:
-    """The training mean of the row's group as a literal expression."""
+def mu_sql(mu: Mapping) -> str:
+    """The training mean of the row's group as SQL text."""
     items = list(mu.items())
     if len(items) == 1:
-        return F.lit(items[0][1])
-    expr = F.lit(None).cast("double")
-    for g, m in items:
-        expr = F.when(F.col(GROUP) == F.lit(g), F.lit(m)).otherwise(expr)
-    return expr
+        return _lit(items[0][1])
+    cases = " ".join(f"WHEN {GROUP} = {int(g)} THEN {_lit(m)}" for g, m in items)
+    return f"(CASE {cases} END)"
+
+
+def mu_column(mu: Mapping) -> Column:
+    return F.expr(mu_sql(mu))
 
 
 def attach_stages(rows: DataFrame, stages: Sequence[Stage]) -> DataFrame:
@@ -159,16 +168,14 @@ def fit_effect_models(
             continue
         earlier = [stages[p[:j]] for j in range(1, len(p))]
         joined = attach_stages(rows.select(GROUP, label, *p), earlier)
-        mu_c = mu_column(mu)
+        mu_s = mu_sql(mu)
         aggs = [F.count(F.lit(1)).alias(f"{name}_n")]
         columns = {}
         for i, lam in enumerate(prefixes[p]):
-            resid = F.col(label) - mu_c
-            for st in earlier:
-                resid = resid - st.effect(lam, mu_c)
+            resid = " - ".join([label, mu_s] + [st.effect_sql(lam, mu_s) for st in earlier])
             col_name = f"{name}_e{i}"
             columns[lam] = col_name
-            aggs.append((F.sum(resid) / (F.count(F.lit(1)) + F.lit(lam))).alias(col_name))
+            aggs.append(F.expr(f"sum({resid}) / (count(1) + {_lit(lam)}) AS {col_name}"))
         table = materialize(joined.groupBy(GROUP, key).agg(*aggs), f"{folder}/{name}")
         stages[p] = Stage(key, broadcast_if_small(table), columns=columns, name=name)
 
@@ -204,23 +211,19 @@ def score_models(
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     entries = []
     for mi, (model_name, m) in enumerate(models.items()):
-        missing = m.any_missing()
-        aggs.append(F.count_if(missing).alias(f"m{mi}_missing"))
+        aggs.append(F.expr(f"count_if({m.missing_sql()}) AS m{mi}_missing"))
         for li, lam in enumerate(m.penalties):
-            err = F.col(label) - m.prediction(lam)
-            aggs.append(F.sum(err * err).alias(f"m{mi}_sse{li}"))
+            err = f"({label} - {m.prediction_sql(lam)})"
+            aggs.append(F.expr(f"sum({err} * {err}) AS m{mi}_sse{li}"))
+            quoted = model_name.replace("'", "''")
             entries.append(
-                F.struct(
-                    F.lit(model_name).alias("model"),
-                    F.lit(lam).alias("penalty"),
-                    F.col(f"m{mi}_sse{li}").alias("sse"),
-                    F.col(f"m{mi}_missing").alias("n_missing"),
-                )
+                f"named_struct('model', '{quoted}', 'penalty', {_lit(lam)}, "
+                f"'sse', m{mi}_sse{li}, 'n_missing', m{mi}_missing)"
             )
     totals = joined.groupBy(GROUP).agg(*aggs)
-    long = totals.select(GROUP, "n_rows", F.explode(F.array(*entries)).alias("e")).select(
-        GROUP, "n_rows", "e.*"
-    )
+    long = totals.select(
+        GROUP, "n_rows", F.expr(f"explode(array({', '.join(entries)})) AS e")
+    ).select(GROUP, "n_rows", "e.*")
     rmse = F.when(
         (F.col("n_missing") == 0) & (F.col("n_rows") > 0), F.sqrt(F.col("sse") / F.col("n_rows"))
     )
@@ -238,10 +241,9 @@ def score_models(
 def effect_table(model: EffectModel, stage: int, lam: float) -> DataFrame:
     """Stage ``stage`` (0-based) of ``model`` at penalty ``lam``: ``key, n, effect``."""
     st = model.stages[stage]
-    mu = model.mu_column()
     return st.table.select(
         F.col(GROUP),
         F.col(st.key),
         F.col(f"{st.name}_n").alias("n"),
-        st.effect(lam, mu).alias("effect"),
+        F.expr(st.effect_sql(lam, mu_sql(model.mu))).alias("effect"),
     )

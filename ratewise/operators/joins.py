@@ -57,9 +57,8 @@ def lookup_join(
         right = broadcast_if_small(right)
     if not null_safe:
         return left.join(right, list(keys), how)
-    renamed = right
-    for i, k in enumerate(keys):
-        renamed = renamed.withColumnRenamed(k, f"_rk{i}")
+    names = {k: f"_rk{i}" for i, k in enumerate(keys)}
+    renamed = right.select(*[F.col(c).alias(names.get(c, c)) for c in right.columns])
     cond = None
     for i, k in enumerate(keys):
         c = F.col(k).eqNullSafe(F.col(f"_rk{i}"))

@@ -25,25 +25,72 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.columns import hash_order_key, hex_prefix_value
 from ratewise.operators.joins import lookup_join
+from ratewise.session import materialize, scratch_folder
 
 # Hash values are the first 15 hex digits (60 bits) of the md5 digest.
 _HASH_BITS = 60
 # Buckets per refinement level (12 bits).
 _LEVEL_BITS = 12
 # Rows of a straddling range that are ranked directly, without a further level.
-STRADDLE_MAX_ROWS = 1_000_000
+STRADDLE_MAX_ROWS = 50_000
 # Copies of one identical row re-expanded by one task.
 _EXPAND_CHUNK = 100_000
 
 
+# Label values beyond which quantiles and stratum sizes are computed by Spark aggregates
+# instead of from the per-value counts.
+_MAX_LOCAL_VALUES = 10_000
+_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
+
+
+def _interpolated(sorted_counts: list[tuple[float, int]], p: float) -> float:
+    """The p-quantile at position (n − 1)·p with linear interpolation, from value counts."""
+    n = sum(c for _, c in sorted_counts)
+    position = (n - 1) * p
+    lower, higher = math.floor(position), math.ceil(position)
+
+    def value_at(rank: int) -> float:
+        seen = 0
+        for v, c in sorted_counts:
+            seen += c
+            if rank < seen:
+                return v
+        return sorted_counts[-1][0]
+
+    lo_v, hi_v = value_at(lower), value_at(higher)
+    if higher == lower:
+        return lo_v
+    return (higher - position) * lo_v + (position - lower) * hi_v
+
+
+def label_summary(df: DataFrame, label: str) -> tuple[list[float], dict[float, int] | None]:
+    """Distinct quartile breakpoints of ``label`` and, when few, its per-value counts.
+
+    A label with few distinct values (star ratings have ten) is summarised by one grouped
+    count; otherwise the exact ``percentile`` aggregate is used.
+    """
+    rows = df.groupBy(label).count().limit(_MAX_LOCAL_VALUES + 1).collect()
+    if len(rows) <= _MAX_LOCAL_VALUES:
+        counts = {r[label]: r["count"] for r in rows if r[label] is not None}
+        if not counts:
+            return [], counts
+        ordered = sorted(counts.items())
+        return sorted({_interpolated(ordered, p) for p in _PROBS}), counts
+    return quantile_breakpoints(df, label), None
+
+
 def quantile_breakpoints(df: DataFrame, label: str) -> list[float]:
     """Distinct 0/25/50/75/100% quantiles of ``label`` (exact, linear interpolation)."""
-    row = df.agg(F.percentile(F.col(label), [0.0, 0.25, 0.5, 0.75, 1.0]).alias("q")).first()
+    row = df.agg(F.percentile(F.col(label), _PROBS).alias("q")).first()
     if row is None or row["q"] is None:
         return []
     return sorted(set(float(v) for v in row["q"]))
 
 
+def stratum_of(value: float, breakpoints: Sequence[float]) -> int:
+    return sum(1 for b in list(breakpoints)[1:-1] if value > b)
+
+
 def stratum_column(label: str, breakpoints: Sequence[float]) -> F.Column:
     """Number of interior breakpoints strictly below the label: 0 for the lowest stratum."""
     interior = list(breakpoints)[1:-1]
@@ -101,16 +148,34 @@ def stratified_sample(
     Rows equal in every column are interchangeable, so the result is one fixed multiset.
     """
     limit = STRADDLE_MAX_ROWS if straddle_max_rows is None else straddle_max_rows
+    spark = df.sparkSession
     cols = list(df.columns)
     order_cols = list(key_cols) + [c for c in cols if c not in key_cols]
-    breakpoints = quantile_breakpoints(df, label)
-    ranked = df.select(
-        *cols,
-        stratum_column(label, breakpoints).alias("_stratum"),
-        hash_order_key(seed, *key_cols).alias("_h"),
-    ).withColumn("_hv", hex_prefix_value(F.col("_h"), _HASH_BITS // 4))
-
-    totals = {r["_stratum"]: r["count"] for r in ranked.groupBy("_stratum").count().collect()}
+    breakpoints, value_counts = label_summary(df, label)
+
+    # The hash is computed once per row and written with the stratum; every later pass
+    # reads the long hash prefix instead of hashing again. A scan that arrives in fewer
+    # partitions than there are cores is spread first.
+    spread = df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        spread = df.repartition(cores)
+    ranked = materialize(
+        spread.select(
+            *cols,
+            stratum_column(label, breakpoints).alias("_stratum"),
+            hex_prefix_value(hash_order_key(seed, *key_cols), _HASH_BITS // 4).alias("_hv"),
+        ),
+        scratch_folder(spark, "hashed"),
+    )
+
+    if value_counts is not None:
+        totals: dict[int, int] = {}
+        for v, c in value_counts.items():
+            s_ = stratum_of(v, breakpoints)
+            totals[s_] = totals.get(s_, 0) + c
+    else:
+        totals = {r["_stratum"]: r["count"] for r in ranked.groupBy("_stratum").count().collect()}
     ranges = {
         s: _Range(0, 1 << _HASH_BITS, math.ceil(n * float(fraction)), n) for s, n in totals.items()
     }
@@ -145,7 +210,9 @@ def stratified_sample(
         *cols, F.col("_stratum").alias("stratum"), (F.col("_hv") < F.col("_lo")).alias("in_sample")
     )
 
-    inside = placed.where((F.col("_hv") >= F.col("_lo")) & (F.col("_hv") < F.col("_hi")))
+    inside = placed.where((F.col("_hv") >= F.col("_lo")) & (F.col("_hv") < F.col("_hi"))).withColumn(
+        "_h", hash_order_key(seed, *key_cols)
+    )
     copies = inside.groupBy("_stratum", "_h", *order_cols).agg(F.count(F.lit(1)).alias("_n"))
     need_expr = F.lit(0).cast("bigint")
     for s, r in ranges.items():
@@ -172,20 +239,27 @@ def stratified_sample(
     return outside.unionByName(expanded)
 
 
-def unseen_keys(flagged: DataFrame, key: str, flag: str = "in_sample") -> DataFrame:
-    """Values of ``key`` that occur only in flagged rows (never outside the sample)."""
-    return (
-        flagged.groupBy(key)
-        .agg(F.max(F.when(~F.col(flag), 1).otherwise(0)).alias("_seen"))
-        .where(F.col("_seen") == 0)
-        .select(key)
+def unseen_keys(flagged: DataFrame, keys: Sequence[str], flag: str = "in_sample") -> DataFrame:
+    """``kind, key``: values of each key column that occur only in flagged rows.
+
+    One pass: every row contributes one entry per key column, and a partial aggregation
+    per task keeps the shuffle to one row per distinct key and task.
+    """
+    entries = [
+        F.struct(F.lit(k).alias("kind"), F.col(k).alias("key"), (~F.col(flag)).alias("outside"))
+        for k in keys
+    ]
+    seen = (
+        flagged.select(F.explode(F.array(*entries)).alias("e"))
+        .groupBy("e.kind", "e.key")
+        .agg(F.max(F.col("e.outside").cast("int")).alias("_seen"))
     )
+    return seen.where(F.col("_seen") == 0).select("kind", "key")
 
 
 def repair_cold_start(
     flagged: DataFrame,
-    unseen_users: DataFrame,
-    unseen_items: DataFrame,
+    unseen: DataFrame,
     user_col: str = "user_id",
     item_col: str = "item_id",
     flag: str = "in_sample",
@@ -194,10 +268,15 @@ def repair_cold_start(
 
     A sampled row stays in the holdout only if its user and its item both occur among the
     rows outside the sample; otherwise it returns to train, so every holdout key has a fitted
-    effect. The decision uses the sample as drawn, before any row is returned.
+    effect. The decision uses the sample as drawn, before any row is returned. ``unseen``
+    is the ``kind, key`` table of ``unseen_keys``.
     """
-    u = unseen_users.select(F.col(user_col), F.lit(True).alias("_u_unseen"))
-    i = unseen_items.select(F.col(item_col), F.lit(True).alias("_i_unseen"))
+    u = unseen.where(F.col("kind") == user_col).select(
+        F.col("key").alias(user_col), F.lit(True).alias("_u_unseen")
+    )
+    i = unseen.where(F.col("kind") == item_col).select(
+        F.col("key").alias(item_col), F.lit(True).alias("_i_unseen")
+    )
     j = lookup_join(flagged, u, [user_col], measure=True)
     j = lookup_join(j, i, [item_col], measure=True)
     u_un = F.coalesce(F.col("_u_unseen"), F.lit(False))

@@ -76,9 +76,8 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = 1, fraction: floa
         valid = valid_ratings(read_ratings(spark, data_dir))
         cat = catalogue(spark, data_dir)
         flagged = split_valid_ratings(valid, seed=seed, fraction=fraction)
-        unseen_u = materialize(unseen_keys(flagged, "user_id"), f"{path}_unseen_users")
-        unseen_i = materialize(unseen_keys(flagged, "item_id"), f"{path}_unseen_items")
-        repaired = repair_cold_start(flagged, unseen_u, unseen_i)
+        unseen = materialize(unseen_keys(flagged, ["user_id", "item_id"]), f"{path}_unseen")
+        repaired = repair_cold_start(flagged, unseen)
         enriched = lookup_join(repaired, cat.select("item_id", "title", "genres"), ["item_id"])
         out = enriched.select(*SPLIT_COLUMNS, "stratum", "in_sample", "returned")
         materialize(out, path, partition_by=["split"])

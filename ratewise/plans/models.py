@@ -269,9 +269,8 @@ def inner_split(train_rows: DataFrame, seed: int = 2, fraction: float = 0.1) ->
         seed=seed,
     )
     folder = scratch_folder(train_rows.sparkSession, "inner-split")
-    unseen_u = materialize(unseen_keys(flagged, "user_id"), f"{folder}/unseen_users")
-    unseen_i = materialize(unseen_keys(flagged, "item_id"), f"{folder}/unseen_items")
-    return materialize(repair_cold_start(flagged, unseen_u, unseen_i), f"{folder}/rows")
+    unseen = materialize(unseen_keys(flagged, ["user_id", "item_id"]), f"{folder}/unseen")
+    return materialize(repair_cold_start(flagged, unseen), f"{folder}/rows")
 
 
 def unbiased_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
