@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.joins import broadcast_if_small, lookup_join
+from ratewise.operators.joins import BROADCAST_MAX_BYTES, estimated_bytes, lookup_join
 from ratewise.session import materialize, scratch_folder
 
 
@@ -44,7 +44,7 @@ def fit_joint_effects(
     kinds: Sequence[str],
     penalty: float,
     label: str = "rating",
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_iter: int = 500,
 ) -> DataFrame:
     """``kind, key, effect``: the joint penalised effects of ``keys`` (named ``kinds``).
@@ -65,49 +65,65 @@ def fit_joint_effects(
     state = lookup_join(ones, rhs, ["kind", "key"], null_safe=True)
     diag = F.col("n") + F.lit(penalty)
     # x: solution, r: residual, z: preconditioned residual, q: previous direction.
-    state = state.select(
-        "kind", "key", "n",
-        F.lit(0.0).alias("x"),
-        F.col("b").alias("r"),
-        (F.col("b") / diag).alias("z"),
-        F.lit(0.0).alias("q"),
+    state = materialize(
+        state.select(
+            "kind", "key", "n",
+            F.lit(0.0).alias("x"),
+            F.col("b").alias("r"),
+            (F.col("b") / diag).alias("z"),
+            F.lit(0.0).alias("q"),
+        ),
+        f"{folder}/state0",
     )
-    state = materialize(state, f"{folder}/state0")
-    norms = state.agg(F.sum(F.col("r") * F.col("z")), F.sqrt(F.sum(F.col("r") * F.col("r")))).first()
-    rz, b_norm = norms[0], norms[1]
-    beta = 0.0
+    rz, b_norm = state.agg(F.sum(F.col("r") * F.col("z")), F.sqrt(F.sum(F.col("r") * F.col("r")))).first()
     if not b_norm:
         return state.select("kind", "key", F.col("x").alias("effect"))
+    # The vector table has one row per key in every step, so its size is measured once.
+    broadcast_ok = estimated_bytes(state.select("kind", "key", "q")) <= BROADCAST_MAX_BYTES
+    beta = 0.0
 
     for it in range(1, max_iter + 1):
-        direction = F.col("z") + F.lit(beta) * F.col("q")
-        current = state.withColumn("p", direction)
-        small = broadcast_if_small(current.select("kind", "key", "p"))
+        current = state.withColumn("p", F.col("z") + F.lit(beta) * F.col("q"))
+        vector = current.select("kind", "key", "p")
+        if broadcast_ok:
+            vector = F.broadcast(vector)
         looked = keyed
         for i, kind in enumerate(kinds):
-            part = small.where(F.col("kind") == kind).select(
+            part = vector.where(F.col("kind") == kind).select(
                 F.col("key").alias(f"_k{i}"), F.col("p").alias(f"_p{i}")
             )
             looked = lookup_join(looked, part, [f"_k{i}"], null_safe=True)
         row_sum = sum((F.col(f"_p{i}") for i in range(len(kinds))), F.lit(0.0))
         product = _stack(looked, kinds, row_sum).withColumnRenamed("v", "ap")
-        joined = lookup_join(current, product, ["kind", "key"], null_safe=True).withColumn(
-            "ap", F.coalesce(F.col("ap"), F.lit(0.0)) + F.lit(penalty) * F.col("p")
+        step = lookup_join(current, product, ["kind", "key"], null_safe=True).select(
+            "kind", "key", "n", "x", "r", "p",
+            (F.coalesce(F.col("ap"), F.lit(0.0)) + F.lit(penalty) * F.col("p")).alias("ap"),
         )
-        p_ap = joined.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        step = materialize(step, f"{folder}/step{it}")
+        # Every scalar of the step comes from one aggregate: with r' = r - a*ap,
+        # r'.r' and r'.z' expand into sums over r and ap.
+        d = diag
+        sums = step.agg(
+            F.sum(F.col("p") * F.col("ap")),
+            F.sum(F.col("r") * F.col("r")),
+            F.sum(F.col("r") * F.col("ap")),
+            F.sum(F.col("ap") * F.col("ap")),
+            F.sum(F.col("r") * F.col("r") / d),
+            F.sum(F.col("r") * F.col("ap") / d),
+            F.sum(F.col("ap") * F.col("ap") / d),
+        ).first()
+        p_ap, rr, rap, apap, rrd, rapd, apapd = sums
         alpha = rz / p_ap
+        r_norm = math.sqrt(max(rr - 2 * alpha * rap + alpha * alpha * apap, 0.0))
+        rz_new = rrd - 2 * alpha * rapd + alpha * alpha * apapd
         r_new = F.col("r") - F.lit(alpha) * F.col("ap")
-        nxt = joined.select(
+        state = step.select(
             "kind", "key", "n",
             (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
             r_new.alias("r"),
-            (r_new / diag).alias("z"),
+            (r_new / d).alias("z"),
             F.col("p").alias("q"),
         )
-        state = materialize(nxt, f"{folder}/state{it}")
-        rz_new, r_norm = state.agg(
-            F.sum(F.col("r") * F.col("z")), F.sqrt(F.sum(F.col("r") * F.col("r")))
-        ).first()
         if r_norm <= tol * b_norm or not math.isfinite(r_norm):
             break
         beta = rz_new / rz
