@@ -28,11 +28,21 @@ SPLIT_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres", "split
 FEATURE_COLUMNS = SPLIT_COLUMNS + ["release_year", "rated_month"]
 
 _built: dict[tuple, str] = {}
+_objects: dict[tuple, object] = {}
 
 
 def forget() -> None:
     """Forget which tables were built, so the next job rebuilds them."""
     _built.clear()
+    _objects.clear()
+
+
+def memo_object(spark: SparkSession, data_dir: str, name: str, make: Callable[[], object]) -> object:
+    """``make()`` once per application and input, e.g. a fitted model whose tables are written."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    if key not in _objects:
+        _objects[key] = make()
+    return _objects[key]
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build: Callable[[str], DataFrame]) -> DataFrame:

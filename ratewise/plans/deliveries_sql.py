@@ -3,7 +3,7 @@
 # Delivered lines trimmed, split at '::' and checked field by field.
 CHECKED_LINES_CTE = r"""
 trimmed AS (
-  SELECT file_name, line_no, received_at, value,
+  SELECT file_name, line_no, timezone('UTC', received_at) AS received_at, value,
          regexp_replace(value, '^[ \t\r]+|[ \t\r]+$', '', 'g') AS t
   FROM rating_lines
 ),

@@ -71,16 +71,31 @@ def sweep_curves(train: DataFrame, holdout: DataFrame, sweeps=SWEEPS) -> DataFra
     return score_models(_model_rows(holdout), models).drop(GROUP, "n_scored", "rmse_scored")
 
 
-def standard_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four standard sweeps on the train/holdout split, written once and reused."""
-    return D.memo_table(
+def standard_models(spark: SparkSession, data_dir: str) -> dict[str, EffectModel]:
+    """The four standard models fitted on train over their whole grids (stage tables written).
+
+    Every effect at every grid penalty is a column of these tables, so the tuned effects and
+    predictions are read from them instead of being refitted.
+    """
+    return D.memo_object(
         spark,
         data_dir,
-        "curves",
-        lambda: sweep_curves(D.train_features(spark, data_dir), D.holdout_features(spark, data_dir)),
+        "standard_models",
+        lambda: fit_effect_models(_model_rows(D.train_features(spark, data_dir)), SWEEPS),
     )
 
 
+def standard_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four standard sweeps on the train/holdout split, written once and reused."""
+
+    def make() -> DataFrame:
+        fitted = standard_models(spark, data_dir)
+        scored = score_models(_model_rows(D.holdout_features(spark, data_dir)), fitted)
+        return scored.drop(GROUP, "n_scored", "rmse_scored")
+
+    return D.memo_table(spark, data_dir, "curves", make)
+
+
 def sweep(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One sweep's curve: ``penalty, rmse, n_missing``."""
     return standard_curves(spark, data_dir).where(F.col("model") == name).select(
@@ -99,10 +114,13 @@ def mean_rating(df: DataFrame) -> float:
 
 
 def fit_tuned(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, EffectModel]:
-    """Fits the named standard models on train at their chosen penalties, in shared passes."""
+    """The named standard models; evaluate them at ``tuned_penalties`` (a grid value).
+
+    Models whose curve has no score are left out.
+    """
     lam = tuned_penalties(spark, data_dir)
-    chosen = {n: (SWEEPS[n][0], [lam[n]]) for n in names if lam[n] is not None}
-    return fit_effect_models(_model_rows(D.train_features(spark, data_dir)), chosen)
+    fitted = standard_models(spark, data_dir)
+    return {n: fitted[n] for n in names if lam[n] is not None}
 
 
 # ---------------------------------------------------------------------------------------
@@ -358,3 +376,32 @@ def single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("resid") / (F.count(F.lit(1)) + F.lit(lam))).alias("effect"),
         F.lit(lam).cast("double").alias("penalty"),
     )
+
+
+def holdout_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE of each tuned model per band of user activity.
+
+    Users are banded by their number of training ratings, band b holding users with
+    2^b to 2^(b+1) − 1 ratings. Shows where the user effect pays off and how much of the
+    error comes from users with little history.
+    """
+    preds = predict_holdout(spark, data_dir)
+    activity = D.train(spark, data_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train"))
+    rows = preds.join(activity, "user_id").withColumn(
+        "band", F.floor(F.log2(F.col("n_train").cast("double"))).cast("int")
+    )
+    names = ["pred_mean", "pred_item", "pred_item_user", "pred_item_user_year", "pred_full"]
+    labels = [name for name, _ in MODEL_NAMES]
+    stacked = rows.select(
+        "band",
+        "rating",
+        F.explode(
+            F.array(*[F.struct(F.lit(lbl).alias("model"), F.col(c).alias("pred")) for lbl, c in zip(labels, names)])
+        ).alias("e"),
+    )
+    err = F.col("rating") - F.col("e.pred")
+    return stacked.groupBy("band", F.col("e.model").alias("model")).agg(
+        F.pow(F.lit(2), F.col("band")).cast("bigint").alias("min_train_ratings"),
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+    )

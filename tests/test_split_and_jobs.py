@@ -200,3 +200,25 @@ def test_explore_job_writes_every_profile(spark, data_root):
     out = explore.explore_training_set(spark, f"{data_root}/sf0.001").collect()
     assert {r["profile"] for r in out} == set(explore.EXPLORE_PROFILES)
     assert all(r["n_rows"] > 0 for r in out)
+
+
+def test_trend_matches_a_direct_local_quadratic_fit(spark, data_root):
+    import numpy as np
+
+    folder = f"{data_root}/sf0.01"
+    pts = sorted((r["year"], r["mean_rating"]) for r in explore.mean_rating_by_rating_year(spark, folder).collect())
+    xs = np.array([p[0] for p in pts], dtype=float)
+    ys = np.array([p[1] for p in pts])
+    q = int(math.floor(0.75 * len(xs)))
+    got = {r["i"]: r for r in explore.rating_trend_smooth(spark, folder).collect()}
+    assert len(got) == 80
+    for i in range(80):
+        x0 = xs.min() + i * (xs.max() - xs.min()) / 79
+        d = np.abs(xs - x0)
+        h = np.sort(d)[q - 1]
+        w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0.0)
+        u = xs - x0
+        design = np.vstack([np.ones_like(u), u, u * u]).T
+        coef = np.linalg.solve(design.T @ (w[:, None] * design), design.T @ (w * ys))
+        assert got[i]["x"] == pytest.approx(x0, abs=1e-9)
+        assert got[i]["fitted"] == pytest.approx(coef[0], abs=1e-7)
