@@ -130,12 +130,18 @@ def fit_effect_models(
     models: Mapping[str, tuple[Sequence[str], Sequence[float]]],
     label: str = "rating",
     group: str | None = None,
+    determined_by_first: Sequence[str] = (),
 ) -> dict[str, EffectModel]:
     """Fits every model ``name -> (keys, penalties)`` on ``train`` and returns them.
 
     Stages with the same key prefix are fitted once, carrying the union of the penalties
-    of the models that share them. The number of passes over ``train`` equals the number
-    of distinct key prefixes; no pass is repeated per penalty.
+    of the models that share them; no pass is repeated per penalty.
+
+    ``determined_by_first`` names key columns that are functions of the models' common
+    first key (genres and release year of a film). Their stages are then computed from
+    per-first-key sums instead of a pass over the rows: the only row passes are the first
+    stage, one per other stage, and one per such stage that a determined stage follows.
+    The property is checked on the data; where it does not hold the row pass is used.
     """
     spark = train.sparkSession
     folder = scratch_folder(spark, "effects")
@@ -148,15 +154,28 @@ def fit_effect_models(
             prefixes[p] = sorted(set(prefixes[p]) | {_norm(x) for x in grid})
     if any(x < 0 for grid in prefixes.values() for x in grid):
         raise ValueError("penalties must be non-negative")
+    anchors = {keys[0] for keys, _ in models.values()}
+    anchor = next(iter(anchors)) if len(anchors) == 1 else None
+    used = {k for keys, _ in models.values() for k in keys}
+    derived = [k for k in determined_by_first if anchor is not None and k in used and k != anchor]
 
     stages: dict[tuple, Stage] = {}
+    sums: dict[str, DataFrame] = {}
     mu: dict = {}
     for p in sorted(prefixes, key=len):
         key = p[-1]
         name = f"s{len(stages)}"
         if len(p) == 1:
+            extra = []
+            if key == anchor:
+                for d_i, d in enumerate(derived):
+                    extra += [
+                        F.min(d).alias(f"{name}_d{d_i}"),
+                        F.max(d).alias(f"_max{d_i}"),
+                        F.count(d).alias(f"_cnt{d_i}"),
+                    ]
             table = rows.groupBy(GROUP, key).agg(
-                F.count(F.lit(1)).alias(f"{name}_n"), F.sum(F.col(label)).alias(f"{name}_sr")
+                F.count(F.lit(1)).alias(f"{name}_n"), F.sum(F.col(label)).alias(f"{name}_sr"), *extra
             )
             table = materialize(table, f"{folder}/{name}")
             if not mu:
@@ -164,19 +183,26 @@ def fit_effect_models(
                     F.sum(f"{name}_sr").alias("sr"), F.sum(f"{name}_n").alias("n")
                 )
                 mu = {r[GROUP]: r["sr"] / r["n"] for r in totals.collect()}
+            if extra:
+                derived = _constant_per_anchor(table, name, derived)
+                table = table.drop(*[c for c in table.columns if c.startswith(("_max", "_cnt"))])
             stages[p] = Stage(key, broadcast_if_small(table), first=True, name=name)
             continue
         earlier = [stages[p[:j]] for j in range(1, len(p))]
-        joined = attach_stages(rows.select(GROUP, label, *p), earlier)
         mu_s = mu_sql(mu)
-        aggs = [F.count(F.lit(1)).alias(f"{name}_n")]
         columns = {}
-        for i, lam in enumerate(prefixes[p]):
-            resid = " - ".join([label, mu_s] + [st.effect_sql(lam, mu_s) for st in earlier])
-            col_name = f"{name}_e{i}"
-            columns[lam] = col_name
-            aggs.append(F.expr(f"sum({resid}) / (count(1) + {_lit(lam)}) AS {col_name}"))
-        table = materialize(joined.groupBy(GROUP, key).agg(*aggs), f"{folder}/{name}")
+        if key in derived and p[0] == anchor:
+            table = _derived_stage(rows, label, stages, p, prefixes, derived, sums, mu_s, name, columns, folder)
+        else:
+            joined = attach_stages(rows.select(GROUP, label, *p), earlier)
+            aggs = [F.count(F.lit(1)).alias(f"{name}_n")]
+            for i, lam in enumerate(prefixes[p]):
+                resid = " - ".join([label, mu_s] + [st.effect_sql(lam, mu_s) for st in earlier])
+                col_name = f"{name}_e{i}"
+                columns[lam] = col_name
+                aggs.append(F.expr(f"sum({resid}) / (count(1) + {_lit(lam)}) AS {col_name}"))
+            table = joined.groupBy(GROUP, key).agg(*aggs)
+        table = materialize(table, f"{folder}/{name}")
         stages[p] = Stage(key, broadcast_if_small(table), columns=columns, name=name)
 
     out = {}
@@ -186,6 +212,67 @@ def fit_effect_models(
     return out
 
 
+def _constant_per_anchor(table: DataFrame, name: str, derived: list[str]) -> list[str]:
+    """The determined keys that really hold one value (or only nulls) per first-key value."""
+    checks = []
+    for d_i in range(len(derived)):
+        n, cnt = F.col(f"{name}_n"), F.col(f"_cnt{d_i}")
+        same = (cnt == 0) | ((cnt == n) & (F.col(f"{name}_d{d_i}") == F.col(f"_max{d_i}")))
+        checks.append(F.count_if(~same).alias(f"bad{d_i}"))
+    row = table.agg(*checks).first()
+    return [d if row[f"bad{d_i}"] == 0 else None for d_i, d in enumerate(derived)]
+
+
+def _derived_stage(rows, label, stages, p, prefixes, derived, sums, mu_s, name, columns, folder) -> DataFrame:
+    """A stage whose key is determined by the first key, from per-first-key sums.
+
+    For each first-key value a with n_a rows and rating sum sr_a, the residual sum of its
+    rows is sr_a − n_a·μ − n_a·b_1(a) − Σ n_a·b_l(f_l(a)) over earlier determined stages −
+    Σ U_l(a) over earlier row-level stages, where U_l(a) is the sum of b_l over the rows of
+    a (one pass over the rows per row-level stage, shared by every later stage).
+    """
+    first = stages[p[:1]]
+    anchor = first.key
+    per_anchor = first.table.select(
+        GROUP, anchor, f"{first.name}_n", f"{first.name}_sr",
+        *[F.col(f"{first.name}_d{i}") for i, d in enumerate(derived) if d is not None],
+    )
+    terms = []
+    for j in range(1, len(p) - 1):
+        st = stages[p[: j + 1]]
+        if st.key in derived:
+            col = f"{first.name}_d{derived.index(st.key)}"
+            looked = st.table.withColumnRenamed(st.key, col)
+            per_anchor = lookup_join(per_anchor, looked, [GROUP, col], null_safe=True)
+            terms.append(("derived", st))
+        else:
+            if st.name not in sums:
+                grid = sorted(st.columns)
+                attached = attach_stages(rows.select(GROUP, anchor, st.key), [st])
+                aggs = [F.expr(f"sum({st.columns[lam]}) AS u{st.name}_e{i}") for i, lam in enumerate(grid)]
+                sums[st.name] = materialize(
+                    attached.groupBy(GROUP, anchor).agg(*aggs), f"{folder}/u{st.name}"
+                ), {lam: f"u{st.name}_e{i}" for i, lam in enumerate(grid)}
+            table, cols = sums[st.name]
+            per_anchor = lookup_join(per_anchor, table, [GROUP, anchor], null_safe=True)
+            terms.append(("rows", cols))
+    key = p[-1]
+    n = f"{first.name}_n"
+    group_col = F.col(f"{first.name}_d{derived.index(key)}").alias(key)
+    aggs = [F.sum(n).alias(f"{name}_n")]
+    for i, lam in enumerate(prefixes[p]):
+        parts = [f"{first.name}_sr", f"{n} * {mu_s}", f"{n} * {first.effect_sql(lam, mu_s)}"]
+        for kind, t in terms:
+            if kind == "derived":
+                parts.append(f"{n} * {t.effect_sql(lam, mu_s)}")
+            else:
+                parts.append(f"coalesce({t[_norm(lam)]}, 0D)")
+        col_name = f"{name}_e{i}"
+        columns[lam] = col_name
+        aggs.append(F.expr(f"sum({' - '.join(parts)}) / (sum({n}) + {_lit(lam)}) AS {col_name}"))
+    return per_anchor.groupBy(GROUP, group_col).agg(*aggs)
+
+
 def score_models(
     holdout: DataFrame,
     models: Mapping[str, EffectModel],

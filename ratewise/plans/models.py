@@ -60,6 +60,9 @@ MODEL_NAMES = [
 
 MODEL_COLUMNS = ["user_id", "item_id", "rating", "genres", "release_year"]
 
+# Key columns that come from the catalogue, so they are functions of the film.
+FILM_ATTRIBUTES = ["genres", "release_year"]
+
 
 def _model_rows(df: DataFrame) -> DataFrame:
     return df.select(*MODEL_COLUMNS)
@@ -67,7 +70,7 @@ def _model_rows(df: DataFrame) -> DataFrame:
 
 def sweep_curves(train: DataFrame, holdout: DataFrame, sweeps=SWEEPS) -> DataFrame:
     """``(model, penalty, rmse, n_missing)`` for every sweep, fitted and scored together."""
-    models = fit_effect_models(_model_rows(train), sweeps)
+    models = fit_effect_models(_model_rows(train), sweeps, determined_by_first=FILM_ATTRIBUTES)
     return score_models(_model_rows(holdout), models).drop(GROUP, "n_scored", "rmse_scored")
 
 
@@ -81,7 +84,9 @@ def standard_models(spark: SparkSession, data_dir: str) -> dict[str, EffectModel
         spark,
         data_dir,
         "standard_models",
-        lambda: fit_effect_models(_model_rows(D.train_features(spark, data_dir)), SWEEPS),
+        lambda: fit_effect_models(
+            _model_rows(D.train_features(spark, data_dir)), SWEEPS, determined_by_first=FILM_ATTRIBUTES
+        ),
     )
 
 
@@ -301,7 +306,7 @@ def unbiased_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     chosen = {r["model"]: r["penalty"] for r in choose_best(inner_curves).collect()}
     refit = {n: (SWEEPS[n][0], [chosen[n]]) for n in SWEEPS if chosen.get(n) is not None}
-    models = fit_effect_models(_model_rows(train), refit)
+    models = fit_effect_models(_model_rows(train), refit, determined_by_first=FILM_ATTRIBUTES)
     scores = score_models(_model_rows(hold), models).select(
         F.col("model").alias("sweep"), "penalty", "rmse"
     )
@@ -332,7 +337,9 @@ def cross_validated_penalty(spark: SparkSession, data_dir: str, folds: int = 5)
     rows = D.train_features(spark, data_dir).select(*MODEL_COLUMNS, fold_of(3, folds).alias("fold"))
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
     fit_rows = rows.select(*MODEL_COLUMNS, F.explode(others).alias("cv"))
-    models = fit_effect_models(fit_rows, {"full": (FULL, FINE_GRID)}, group="cv")
+    models = fit_effect_models(
+        fit_rows, {"full": (FULL, FINE_GRID)}, group="cv", determined_by_first=FILM_ATTRIBUTES
+    )
     per_fold = score_models(rows, models, group="fold")
     return (
         per_fold.groupBy("penalty")

@@ -29,8 +29,8 @@ def _effects(model, stage, lam):
     return {r[st.key]: r["effect"] for r in effect_table(model, stage, lam).collect()}
 
 
-def _rmse(spark, keys, lam):
-    models = fit_effect_models(_rows(spark, TRAIN), {"m": (keys, [lam])})
+def _rmse(spark, keys, lam, derived=()):
+    models = fit_effect_models(_rows(spark, TRAIN), {"m": (keys, [lam])}, determined_by_first=derived)
     row = score_models(_rows(spark, HOLDOUT), models).collect()[0]
     return models["m"], row["rmse"]
 
@@ -56,21 +56,24 @@ def test_user_after_item(spark):
     assert rmse == pytest.approx(0.396746, abs=1e-6)
 
 
-def test_year_after_item_and_user(spark):
-    m, rmse = _rmse(spark, ["item_id", "user_id", "release_year"], 1.0)
+@pytest.mark.parametrize("derived", [(), ("genres", "release_year")])
+def test_year_after_item_and_user(spark, derived):
+    m, rmse = _rmse(spark, ["item_id", "user_id", "release_year"], 1.0, derived)
     assert _effects(m, 2, 1.0) == pytest.approx({1995: 1 / 24, 2001: -5 / 24})
     assert rmse == pytest.approx(0.314576, abs=1e-6)
 
 
-def test_full_model_fits_genre_before_year(spark):
-    m, rmse = _rmse(spark, ["item_id", "user_id", "genres", "release_year"], 1.0)
+@pytest.mark.parametrize("derived", [(), ("genres", "release_year")])
+def test_full_model_fits_genre_before_year(spark, derived):
+    m, rmse = _rmse(spark, ["item_id", "user_id", "genres", "release_year"], 1.0, derived)
     assert _effects(m, 2, 1.0) == pytest.approx({"Action|Drama": 11 / 48, "Comedy": -13 / 48})
     assert _effects(m, 3, 1.0) == pytest.approx({1995: 5 / 288, 2001: -7 / 96})
     assert rmse == pytest.approx(0.276872, abs=1e-6)
 
 
-def test_stage_order_changes_the_answer(spark):
-    m, rmse = _rmse(spark, ["item_id", "user_id", "release_year", "genres"], 1.0)
+@pytest.mark.parametrize("derived", [(), ("genres", "release_year")])
+def test_stage_order_changes_the_answer(spark, derived):
+    m, rmse = _rmse(spark, ["item_id", "user_id", "release_year", "genres"], 1.0, derived)
     assert _effects(m, 3, 1.0) == pytest.approx({"Action|Drama": 19 / 96, "Comedy": -23 / 96})
     assert rmse == pytest.approx(0.288362, abs=1e-6)
 
@@ -167,3 +170,13 @@ def test_joint_effects_solve_the_normal_equations(spark):
     x = np.linalg.solve(a, b)
     for k, i in index.items():
         assert got[k] == pytest.approx(x[i], rel=1e-6, abs=1e-8)
+
+
+def test_film_attribute_shortcut_falls_back_when_not_a_function_of_the_film(spark):
+    # Made-up rows where film 10 carries two different years, so the shortcut must not apply.
+    schema = "user_id long, item_id long, rating double, genres string, release_year int"
+    rows = spark.createDataFrame([(1, 10, 4.0, "A", 1990), (2, 10, 2.0, "A", 2000), (1, 20, 3.0, "B", 2000)], schema)
+    keys = ["item_id", "user_id", "release_year"]
+    plain = fit_effect_models(rows, {"m": (keys, [1.0])})["m"]
+    short = fit_effect_models(rows, {"m": (keys, [1.0])}, determined_by_first=["release_year"])["m"]
+    assert _effects(plain, 2, 1.0) == pytest.approx(_effects(short, 2, 1.0))
