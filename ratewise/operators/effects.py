@@ -110,10 +110,6 @@ def mu_sql(mu: Mapping) -> str:
     return f"(CASE {cases} END)"
 
 
-def mu_column(mu: Mapping) -> Column:
-    return F.expr(mu_sql(mu))
-
-
 def attach_stages(rows: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     out = rows
     for st in stages:

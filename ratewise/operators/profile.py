@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.functions.columns import split_labels
+
 
 def value_counts(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     """Rows per value of ``key``; null is one value."""
@@ -76,7 +78,7 @@ def rows_of_large_groups(df: DataFrame, key: str, min_rows: int) -> DataFrame:
 
 def label_counts(df: DataFrame, genres: str = "genres") -> DataFrame:
     """Rows per single label of a pipe-separated string; a null string is one null label."""
-    labels = df.select(F.explode_outer(F.split(F.col(genres), r"\|", -1)).alias("genre"))
+    labels = df.select(F.explode_outer(split_labels(genres)).alias("genre"))
     return value_counts(labels, "genre")
 
 

@@ -29,10 +29,3 @@ def best_result_message(rmse: str = "rmse", penalty: str = "penalty") -> F.Colum
         shortest_number(F.col(penalty)),
     )
 
-
-def rmse_of(label: str, prediction: str) -> F.Column:
-    """Root mean squared error as an aggregate; null if any prediction is missing."""
-    err = F.col(label) - F.col(prediction)
-    return F.when(
-        F.count_if(F.col(prediction).isNull()) == 0, F.sqrt(F.avg(err * err))
-    )

@@ -21,7 +21,7 @@ from ratewise.operators.joins import lookup_join
 from ratewise.operators.split import repair_cold_start, stratified_sample, unseen_keys
 from ratewise.session import dataset_folder, materialize
 from ratewise.sources.catalogue import latest_catalogue, parse_movie_lines
-from ratewise.sources.history import enrich, rating_quarantine, valid_ratings
+from ratewise.sources.history import rating_quarantine, valid_ratings
 from ratewise.sources.tables import read_movie_lines, read_ratings
 
 SPLIT_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "genres", "split"]

@@ -7,9 +7,10 @@ The four standard models add, in this order, film, user, release-year and genre
 * item → user → year: ``[item_id, user_id, release_year]`` over the same grid
 * full: ``[item_id, user_id, genres, release_year]`` over λ = 4, 4.1, …, 5.5 (genre before year)
 
-All four are fitted together: the film and user stages are shared, so the whole tuning run
-is five grouped passes over the training rows plus one pass over the holdout, whatever the
-number of penalties.
+All four are fitted together: the film and user stages are shared, and genre and release
+year are functions of the film, so their stages come from per-film sums. The whole tuning
+run is three grouped passes over the training rows plus one pass over the holdout, whatever
+the number of penalties.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.columns import split_labels
 from ratewise.operators.effects import (
     GROUP,
     EffectModel,
@@ -377,7 +379,7 @@ def single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     resid = model.attach(train.withColumn(GROUP, F.lit(0))).select(
         "genres", (F.col("rating") - model.prediction(lam)).alias("resid")
     )
-    labels = resid.select(F.explode_outer(F.split("genres", r"\|", -1)).alias("genre"), "resid")
+    labels = resid.select(F.explode_outer(split_labels("genres")).alias("genre"), "resid")
     return labels.groupBy("genre").agg(
         F.count(F.lit(1)).alias("n"),
         (F.sum("resid") / (F.count(F.lit(1)) + F.lit(lam))).alias("effect"),

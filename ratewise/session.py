@@ -33,10 +33,8 @@ def work_root(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a folder every executor can reach; "
             "jobs write their intermediate and published tables there"
         )
-    root = tempfile.mkdtemp(prefix="ratewise-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratewise-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def dataset_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.functions.columns import digits_to_long, release_year
+from ratewise.functions.columns import digits_to_long, release_year, split_labels
 
 
 def parse_movie_lines(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -79,5 +79,5 @@ def release_years(catalogue: DataFrame) -> DataFrame:
 def item_genre_labels(catalogue: DataFrame) -> DataFrame:
     """One row per film and genre label, with the label's 1-based place in the string."""
     return catalogue.select(
-        "item_id", F.posexplode(F.split(F.col("genres"), r"\|", -1)).alias("pos", "genre")
+        "item_id", F.posexplode(split_labels("genres")).alias("pos", "genre")
     ).select("item_id", (F.col("pos") + 1).cast("int").alias("position"), "genre")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from compare import assert_same_rows, duck_for
 from ratewise.plans import deliveries, deliveries_sql, explore, explore_sql, load, load_sql, models, models_sql
 
 CASES = [
