@@ -36,7 +36,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """The first ``k`` training rows ordered by user, film, time and rating.
 
-    ``limit`` after ``orderBy`` runs as a per-task top-k merged on the driver, not a sort.
+    ``limit`` after ``orderBy`` runs as a per-task top-k and a merge of those few rows, not a sort.
     """
     order = ["user_id", "item_id", "ts", "rating"]
     top = D.train(spark, data_dir).orderBy(*order).limit(k)
