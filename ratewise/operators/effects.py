@@ -175,12 +175,18 @@ def fit_effect_models(
             )
             table = materialize(table, f"{folder}/{name}")
             if not mu:
+                # The means per group and, when asked, the check that each determined key
+                # is constant per first-key value come from one aggregate of this table.
+                checks = _constancy_checks(name, derived) if extra else []
                 totals = table.groupBy(GROUP).agg(
-                    F.sum(f"{name}_sr").alias("sr"), F.sum(f"{name}_n").alias("n")
-                )
-                mu = {r[GROUP]: r["sr"] / r["n"] for r in totals.collect()}
+                    F.sum(f"{name}_sr").alias("sr"), F.sum(f"{name}_n").alias("n"), *checks
+                ).collect()
+                mu = {r[GROUP]: r["sr"] / r["n"] for r in totals}
+                if extra:
+                    derived = [
+                        d if sum(r[f"bad{i}"] for r in totals) == 0 else None for i, d in enumerate(derived)
+                    ]
             if extra:
-                derived = _constant_per_anchor(table, name, derived)
                 table = table.drop(*[c for c in table.columns if c.startswith(("_max", "_cnt"))])
             stages[p] = Stage(key, broadcast_if_small(table), first=True, name=name)
             continue
@@ -208,15 +214,14 @@ def fit_effect_models(
     return out
 
 
-def _constant_per_anchor(table: DataFrame, name: str, derived: list[str]) -> list[str]:
-    """The determined keys that really hold one value (or only nulls) per first-key value."""
+def _constancy_checks(name: str, derived: list[str]) -> list[Column]:
+    """Per determined key, the number of first-key values where it takes several values."""
     checks = []
     for d_i in range(len(derived)):
         n, cnt = F.col(f"{name}_n"), F.col(f"_cnt{d_i}")
         same = (cnt == 0) | ((cnt == n) & (F.col(f"{name}_d{d_i}") == F.col(f"_max{d_i}")))
         checks.append(F.count_if(~same).alias(f"bad{d_i}"))
-    row = table.agg(*checks).first()
-    return [d if row[f"bad{d_i}"] == 0 else None for d_i, d in enumerate(derived)]
+    return checks
 
 
 def _derived_stage(rows, label, stages, p, prefixes, derived, sums, mu_s, name, columns, folder) -> DataFrame:

@@ -92,10 +92,10 @@ FEATURES_CTE = (
 features AS (
   SELECT user_id, item_id, rating, ts, title, genres, split,
          TRY_CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS release_year,
-         CASE WHEN epoch(date_trunc('month', to_timestamp(ts)) + INTERVAL 1 MONTH) - ts
-                   <= ts - epoch(date_trunc('month', to_timestamp(ts)))
-              THEN CAST(epoch(date_trunc('month', to_timestamp(ts)) + INTERVAL 1 MONTH) AS BIGINT)
-              ELSE CAST(epoch(date_trunc('month', to_timestamp(ts))) AS BIGINT) END AS rated_month_s
+         CASE WHEN epoch(date_trunc('month', epoch_ms(ts * 1000)) + INTERVAL 1 MONTH) - ts
+                   <= ts - epoch(date_trunc('month', epoch_ms(ts * 1000)))
+              THEN CAST(epoch(date_trunc('month', epoch_ms(ts * 1000)) + INTERVAL 1 MONTH) AS BIGINT)
+              ELSE CAST(epoch(date_trunc('month', epoch_ms(ts * 1000))) AS BIGINT) END AS rated_month_s
   FROM split
 ),
 train_f AS (SELECT * FROM features WHERE split = 'train'),
@@ -142,7 +142,7 @@ PREPARE_MODEL_FEATURES_SQL = (
     + FEATURES_CTE
     + r"""
 SELECT user_id, item_id, rating, ts, title, genres, split, release_year,
-       CAST(to_timestamp(rated_month_s) AS TIMESTAMP) AS rated_month FROM features"""
+       epoch_ms(rated_month_s * 1000) AS rated_month FROM features"""
 )
 
 ENRICH_RATINGS_SQL = (
