@@ -135,9 +135,10 @@ def fit_effect_models(
 
     ``determined_by_first`` names key columns that are functions of the models' common
     first key (genres and release year of a film). Their stages are then computed from
-    per-first-key sums instead of a pass over the rows: the only row passes are the first
-    stage, one per other stage, and one per such stage that a determined stage follows.
-    The property is checked on the data; where it does not hold the row pass is used.
+    per-first-key sums instead of a pass over the rows. The row passes left are the first
+    stage, each stage whose key is not determined (users), and, for each such stage that a
+    determined stage follows, one pass summing its effects per first-key value. The
+    property is checked on the data; where it does not hold, the row pass is used.
     """
     spark = train.sparkSession
     folder = scratch_folder(spark, "effects")
@@ -156,7 +157,7 @@ def fit_effect_models(
     derived = [k for k in determined_by_first if anchor is not None and k in used and k != anchor]
 
     stages: dict[tuple, Stage] = {}
-    sums: dict[str, DataFrame] = {}
+    sums: dict[str, tuple[DataFrame, dict[float, str]]] = {}
     mu: dict = {}
     for p in sorted(prefixes, key=len):
         key = p[-1]
