@@ -1,0 +1 @@
+"""Reusable DataFrame operators: split, effects, tuning, profiles, joins, recommendations."""

@@ -1,0 +1,2 @@
+"""The jobs, each a function of a Spark session and a folder of input tables, and their
+reference SQL."""

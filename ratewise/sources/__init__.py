@@ -1,0 +1 @@
+"""Readers, parsers and validation for the rating history, the catalogue and delivered files."""
