@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratewise.operators.joins import BROADCAST_MAX_BYTES, estimated_bytes, lookup_join
@@ -99,19 +99,24 @@ def fit_joint_effects(
             "kind", "key", "n", "x", "r", "p",
             (F.coalesce(F.col("ap"), F.lit(0.0)) + F.lit(penalty) * F.col("p")).alias("ap"),
         )
-        step = materialize(step, f"{folder}/step{it}")
-        # Every scalar of the step comes from one aggregate: with r' = r - a*ap,
-        # r'.r' and r'.z' expand into sums over r and ap.
+        # Every scalar of the step comes from one aggregate, observed while the step is
+        # written (no second job): with r' = r - a*ap, r'.r' and r'.z' expand into sums
+        # over r and ap.
         d = diag
-        sums = step.agg(
-            F.sum(F.col("p") * F.col("ap")),
-            F.sum(F.col("r") * F.col("r")),
-            F.sum(F.col("r") * F.col("ap")),
-            F.sum(F.col("ap") * F.col("ap")),
-            F.sum(F.col("r") * F.col("r") / d),
-            F.sum(F.col("r") * F.col("ap") / d),
-            F.sum(F.col("ap") * F.col("ap") / d),
-        ).first()
+        observed = Observation(f"conjugate-gradient-step-{it}")
+        step = step.observe(
+            observed,
+            F.sum(F.col("p") * F.col("ap")).alias("p_ap"),
+            F.sum(F.col("r") * F.col("r")).alias("rr"),
+            F.sum(F.col("r") * F.col("ap")).alias("rap"),
+            F.sum(F.col("ap") * F.col("ap")).alias("apap"),
+            F.sum(F.col("r") * F.col("r") / d).alias("rrd"),
+            F.sum(F.col("r") * F.col("ap") / d).alias("rapd"),
+            F.sum(F.col("ap") * F.col("ap") / d).alias("apapd"),
+        )
+        step = materialize(step, f"{folder}/step{it}")
+        got = observed.get
+        sums = [got[k] for k in ("p_ap", "rr", "rap", "apap", "rrd", "rapd", "apapd")]
         p_ap, rr, rap, apap, rrd, rapd, apapd = sums
         alpha = rz / p_ap
         r_norm = math.sqrt(max(rr - 2 * alpha * rap + alpha * alpha * apap, 0.0))
