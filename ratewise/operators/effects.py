@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.joins import broadcast_if_small, lookup_join
-from ratewise.session import materialize, scratch_folder
+from ratewise.session import materialize, materialize_counted, scratch_folder
 
 GROUP = "_g"
 
@@ -174,7 +174,7 @@ def fit_effect_models(
             table = rows.groupBy(GROUP, key).agg(
                 F.count(F.lit(1)).alias(f"{name}_n"), F.sum(F.col(label)).alias(f"{name}_sr"), *extra
             )
-            table = materialize(table, f"{folder}/{name}")
+            table, n_keys = materialize_counted(table, f"{folder}/{name}")
             if not mu:
                 # The means per group and, when asked, the check that each determined key
                 # is constant per first-key value come from one aggregate of this table.
@@ -189,7 +189,7 @@ def fit_effect_models(
                     ]
             if extra:
                 table = table.drop(*[c for c in table.columns if c.startswith(("_max", "_cnt"))])
-            stages[p] = Stage(key, broadcast_if_small(table), first=True, name=name)
+            stages[p] = Stage(key, broadcast_if_small(table, rows=n_keys), first=True, name=name)
             continue
         earlier = [stages[p[:j]] for j in range(1, len(p))]
         mu_s = mu_sql(mu)
@@ -205,8 +205,8 @@ def fit_effect_models(
                 columns[lam] = col_name
                 aggs.append(F.expr(f"sum({resid}) / (count(1) + {_lit(lam)}) AS {col_name}"))
             table = joined.groupBy(GROUP, key).agg(*aggs)
-        table = materialize(table, f"{folder}/{name}")
-        stages[p] = Stage(key, broadcast_if_small(table), columns=columns, name=name)
+        table, n_keys = materialize_counted(table, f"{folder}/{name}")
+        stages[p] = Stage(key, broadcast_if_small(table, rows=n_keys), columns=columns, name=name)
 
     out = {}
     for model_name, (keys, grid) in models.items():

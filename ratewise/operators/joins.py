@@ -18,13 +18,14 @@ from pyspark.sql import types as T
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Row count times the schema's default row width; one job over ``df``.
+def estimated_bytes(df: DataFrame, rows: int | None = None) -> int:
+    """Row count times an assumed row width from the schema.
 
-    Meant for small, already written tables, where the count reads file metadata.
+    ``rows`` is a known row count (e.g. observed while the table was written); without it
+    the rows are counted, one job, meant for small written tables.
     """
     width = sum(_width(f.dataType) for f in df.schema.fields) + 8
-    return df.count() * width
+    return (df.count() if rows is None else rows) * width
 
 
 def _width(dt: T.DataType) -> int:
@@ -34,9 +35,9 @@ def _width(dt: T.DataType) -> int:
     return 8
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when its measured size is within ``max_bytes``."""
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    return F.broadcast(df) if estimated_bytes(df, rows) <= max_bytes else df
 
 
 def lookup_join(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import hash_order_key, hex_prefix_value
-from ratewise.operators.joins import lookup_join
+from ratewise.operators.joins import broadcast_if_small, lookup_join
 from ratewise.session import materialize, scratch_folder
 
 # Hash values are the first 15 hex digits (60 bits) of the md5 digest.
@@ -263,13 +263,15 @@ def repair_cold_start(
     user_col: str = "user_id",
     item_col: str = "item_id",
     flag: str = "in_sample",
+    unseen_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``split`` ('train'/'holdout') and ``returned`` (null, 'user', 'item', 'both').
 
     A sampled row stays in the holdout only if its user and its item both occur among the
     rows outside the sample; otherwise it returns to train, so every holdout key has a fitted
     effect. The decision uses the sample as drawn, before any row is returned. ``unseen``
-    is the ``kind, key`` table of ``unseen_keys``.
+    is the ``kind, key`` table of ``unseen_keys``; ``unseen_rows``, its known row count,
+    bounds the size of both lookups so they need not be counted.
     """
     u = unseen.where(F.col("kind") == user_col).select(
         F.col("key").alias(user_col), F.lit(True).alias("_u_unseen")
@@ -277,8 +279,12 @@ def repair_cold_start(
     i = unseen.where(F.col("kind") == item_col).select(
         F.col("key").alias(item_col), F.lit(True).alias("_i_unseen")
     )
-    j = lookup_join(flagged, u, [user_col], measure=True)
-    j = lookup_join(j, i, [item_col], measure=True)
+    if unseen_rows is not None:
+        u, i = broadcast_if_small(u, rows=unseen_rows), broadcast_if_small(i, rows=unseen_rows)
+        j = lookup_join(lookup_join(flagged, u, [user_col]), i, [item_col])
+    else:
+        j = lookup_join(flagged, u, [user_col], measure=True)
+        j = lookup_join(j, i, [item_col], measure=True)
     u_un = F.coalesce(F.col("_u_unseen"), F.lit(False))
     i_un = F.coalesce(F.col("_i_unseen"), F.lit(False))
     returned = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.columns import release_year, round_to_month
 from ratewise.operators.joins import lookup_join
 from ratewise.operators.split import repair_cold_start, stratified_sample, unseen_keys
-from ratewise.session import dataset_folder, materialize
+from ratewise.session import dataset_folder, materialize, materialize_counted
 from ratewise.sources.catalogue import latest_catalogue, parse_movie_lines
 from ratewise.sources.history import rating_quarantine, valid_ratings
 from ratewise.sources.tables import read_movie_lines, read_ratings
@@ -86,8 +86,8 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = 1, fraction: floa
         valid = valid_ratings(read_ratings(spark, data_dir))
         cat = catalogue(spark, data_dir)
         flagged = split_valid_ratings(valid, seed=seed, fraction=fraction)
-        unseen = materialize(unseen_keys(flagged, ["user_id", "item_id"]), f"{path}_unseen")
-        repaired = repair_cold_start(flagged, unseen)
+        unseen, n_unseen = materialize_counted(unseen_keys(flagged, ["user_id", "item_id"]), f"{path}_unseen")
+        repaired = repair_cold_start(flagged, unseen, unseen_rows=n_unseen)
         enriched = lookup_join(repaired, cat.select("item_id", "title", "genres"), ["item_id"])
         out = enriched.select(*SPLIT_COLUMNS, "stratum", "in_sample", "returned")
         materialize(out, path, partition_by=["split"])

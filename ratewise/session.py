@@ -14,7 +14,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -61,6 +61,14 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the number of rows written, observed during the
+    write instead of counted by a second job."""
+    observed = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    written = materialize(df.observe(observed, F.count(F.lit(1)).alias("rows")), path)
+    return written, int(observed.get["rows"])
+
+
 def publish_version(df: DataFrame, base: str) -> str:
     """Writes ``df`` as a new version folder under ``base`` and returns its path.
 

@@ -40,13 +40,13 @@ def test_sweep_passes_do_not_grow_with_the_grid(spark, data_root, monkeypatch):
     folder = f"{data_root}/sf0.001"
     train = D.train_features(spark, folder).select(*models.MODEL_COLUMNS)
     writes = []
-    original = effects.materialize
+    original = effects.materialize_counted
 
-    def counting(df, path, partition_by=None):
+    def counting(df, path):
         writes.append(path)
-        return original(df, path, partition_by)
+        return original(df, path)
 
-    monkeypatch.setattr(effects, "materialize", counting)
+    monkeypatch.setattr(effects, "materialize_counted", counting)
     effects.fit_effect_models(train, {"m": (models.FULL, [1.0, 2.0])})
     small = len(writes)
     writes.clear()
