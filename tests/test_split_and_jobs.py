@@ -222,3 +222,23 @@ def test_trend_matches_a_direct_local_quadratic_fit(spark, data_root):
         coef = np.linalg.solve(design.T @ (w[:, None] * design), design.T @ (w * ys))
         assert got[i]["x"] == pytest.approx(x0, abs=1e-9)
         assert got[i]["fitted"] == pytest.approx(coef[0], abs=1e-7)
+
+
+def test_error_by_activity_band_matches_pandas(spark, data_root):
+    import numpy as np
+
+    folder = f"{data_root}/sf0.001"
+    got = {(r["band"], r["model"]): (r["n"], r["rmse"]) for r in models.holdout_error_by_activity(spark, folder).collect()}
+    preds = models.predict_holdout(spark, folder).toPandas()
+    activity = D.train(spark, folder).groupBy("user_id").count().toPandas()
+    df = preds.merge(activity, on="user_id")
+    df["band"] = np.floor(np.log2(df["count"].astype(float))).astype(int)
+    columns = ["pred_mean", "pred_item", "pred_item_user", "pred_item_user_year", "pred_full"]
+    expected = {}
+    for (name, _), col in zip(models.MODEL_NAMES, columns):
+        for band, part in df.groupby("band"):
+            expected[(band, name)] = (len(part), float(np.sqrt(((part.rating - part[col]) ** 2).mean())))
+    assert set(got) == set(expected)
+    for k, (n, rmse) in expected.items():
+        assert got[k][0] == n
+        assert got[k][1] == pytest.approx(rmse, abs=1e-9)
