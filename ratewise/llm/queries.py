@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import domain_fit as lm_fit
 from ratewise.llm import quality_votes as voting
-from ratewise.llm import chat_template, exact_index, mixing, packing, product_search, reply_trees
+from ratewise.llm import chat_template, exact_index, mixing, near_copies as near, packing, product_search, repeated_strings as repeats, reply_trees
 from ratewise.operators.joins import broadcast_if_small
 from ratewise.session import materialize_counted, scratch_folder
 
@@ -99,3 +99,21 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), voting.quality(model, docs).alias("score")).withColumn(
         "predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of every document and how many documents it is linked with."""
+    return near.near_copies(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    docs = _table(spark, data_dir, "documents")
+    left = repeats.remove_spans(docs, repeats.repeated_spans(docs))
+    return left.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("begin").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
