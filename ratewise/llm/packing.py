@@ -8,12 +8,17 @@ merged in groups, level by level, until one is left.
 
 Defined results: a null text is empty and holds the end token only; repeated rows are packed
 each time; ids are cut at any place and each lies in exactly one piece. The tokenizer must
-drop white space, so that words can be encoded one by one and remembered.
+drop white space and split words at punctuation, so that words can be encoded one by one and
+remembered.
 """
 
 from __future__ import annotations
 
+import json
+import string
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +30,8 @@ from pyspark.sql import types as T
 
 from ratewise.session import materialize, scratch_folder
 
-# Words remembered per Python worker, about 100 MB.
-REMEMBERED_WORDS = 400_000
+# Words remembered per Python worker, and as many runs of letters: about 100 MB.
+REMEMBERED_WORDS = 250_000
 # Leftover sequences merged by one task.
 MERGED_TOGETHER = 1024
 # Sequence numbers of one task: level and task above, its own count below.
@@ -35,28 +40,74 @@ _TASK_BITS = 32
 _PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary, part long"
 
 
+class Remembered(dict):
+    """Keeps the first ``REMEMBERED_WORDS`` words, the common ones among them, and others for
+    as long as the texts at hand need them."""
+
+    def __init__(self):
+        super().__init__()
+        self.others: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.others[word]
+
+    def learn(self, words: list[str], ids: Iterator[bytes]) -> None:
+        room = max(0, REMEMBERED_WORDS - len(self))
+        self.update(zip(words[:room], ids))
+        self.others = dict(zip(words[room:], ids))
+
+
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit integers, encoding each new word once."""
+    """Token ids of texts as little-endian 32-bit integers, encoding each new word once.
+
+    Most words are a run of letters and perhaps punctuation. If the tokenizer lowers the case,
+    texts are lowered as a whole; a run of letters then needs neither its normalizer nor its
+    splitting rules, which take most of its time, and a copy without them encodes it.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        rules = json.loads(self.tokenizer.to_str())
+        steps = rules["pre_tokenizer"].get("pretokenizers", [])
+        self.plain = None
+        if _lowers(rules["normalizer"]) and any(x["type"] == "Split" for x in steps):
+            rules["pre_tokenizer"]["pretokenizers"] = [x for x in steps if x["type"] != "Split"]
+            self.plain = Tokenizer.from_str(json.dumps(rules | {"normalizer": None, "added_tokens": []}))
+        self.words, self.runs = Remembered(), Remembered()
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if self.plain:
+            # The lower case of a capital sigma would depend on its place in the word.
+            texts = [unicodedata.normalize("NFC", t).replace("\u03a3", "\u03c3").lower() for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        for at in range(0, len(new), 10_000):
-            words = new[at : at + 10_000]
-            for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        get = self.known.__getitem__
+        new = list(set().union(*split).difference(self.words))
+        self.words.learn(new, self._encoded(new) if self.plain else _ids(self.tokenizer, new))
+        get = self.words.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
+    def _encoded(self, words: list[str]) -> Iterator[bytes]:
+        runs = [w.rstrip(string.punctuation) for w in words]
+        rests = [w[len(r) :] if r.isalpha() else w for w, r in zip(words, runs)]
+        runs = [r if r.isalpha() else "" for r in runs]
+        new = list(set(runs).difference(self.runs))
+        self.runs.learn(new, _ids(self.plain, new))
+        other = list(set(rests))
+        marked = dict(zip(other, _ids(self.tokenizer, other)))
+        return map(bytes.__add__, map(self.runs.__getitem__, runs), map(marked.__getitem__, rests))
+
+
+def _lowers(normalizer: dict | None) -> bool:
+    steps = (normalizer or {}).get("normalizers", [])
+    return [x["type"] for x in steps] == ["NFC", "Replace", "Lowercase"]
+
+
+def _ids(tokenizer, words: list[str]) -> Iterator[bytes]:
+    for at in range(0, len(words), 10_000):
+        for found in tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False):
+            yield array("I", found.ids).tobytes()
+
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -154,8 +205,8 @@ def pack(
         part = TaskContext.get().partitionId()
         packer = Packer(length, open_windows, part << _TASK_BITS)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at : at + 256]
+            for at in range(0, len(batch), 1024):
+                some = batch.iloc[at : at + 1024]
                 texts = [t or "" for t in some.iloc[:, 1]]
                 for doc, raw in zip(some.iloc[:, 0], encoder.encode(texts)):
                     ids = np.frombuffer(raw + end, "<u4")
