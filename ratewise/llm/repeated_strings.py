@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.joins import broadcast_if_small
-from ratewise.session import materialize, materialize_counted, scratch_folder
+from ratewise.session import materialize, scratch_folder
 
 LENGTH = 200
 PIECE = 32
@@ -266,8 +266,9 @@ def repeated_spans(
         .groupBy("id")
         .agg(F.collect_list(F.struct("piece", "at", "first", "last", (F.col("n") > often).alias("often"))).alias("points"))
     )
-    serving, count = materialize_counted(serving, f"{folder}/serving")
-    contexts = texts.join(broadcast_if_small(serving, max_bytes=16 * 2**20, rows=count), "id").mapInPandas(
+    # A text can have thousands of sample points, so the planner decides by their size on disk.
+    serving = materialize(serving, f"{folder}/serving")
+    contexts = texts.join(serving, "id").mapInPandas(
         _contexts(length), "id long, piece long, at long, first long, last long, often boolean, context binary"
     )
     contexts = materialize(contexts, f"{folder}/contexts")
@@ -303,8 +304,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = F.octet_length("text").cast("long").alias("n_bytes")
-    some = broadcast_if_small(spans, max_bytes=16 * 2**20)
-    cut = texts.join(some, "id").select("id", size, "begin", "end", outside("text", "begin", "end").alias("kept"))
+    cut = texts.join(spans, "id").select("id", size, "begin", "end", outside("text", "begin", "end").alias("kept"))
     none = F.array().cast("array<long>")
     whole = texts.join(broadcast_if_small(spans.select("id")), "id", "left_anti").select(
         "id", size, none.alias("begin"), none.alias("end"), F.col("text").cast("binary").alias("kept")
