@@ -15,6 +15,7 @@ remembered.
 from __future__ import annotations
 
 import json
+import os
 import string
 import unicodedata
 import zlib
@@ -23,15 +24,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratewise.session import materialize, scratch_folder
 
 # Words remembered per Python worker, and as many runs of letters: about 100 MB.
 REMEMBERED_WORDS = 250_000
+# Texts split into words at once: a few MB, as most words are held as a string of their own.
+_TEXTS_AT_ONCE = 512
 # Leftover sequences merged by one task.
 MERGED_TOGETHER = 1024
 # Sequence numbers of one task: level and task above, its own count below.
@@ -66,6 +71,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
+        # A task has one core; more threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -199,20 +206,25 @@ def pack(
     schema = T.StructType([T.StructField(id_col, id_type), *T._parse_datatype_string(_PIECE).fields])
     end = np.array([end_token], "<u4").tobytes()
 
-    def pack_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoders.setdefault(tokenizer_file, None) or WordEncoder(tokenizer_file)
-        _encoders[tokenizer_file] = encoder
+    columns = to_arrow_schema(schema)
+
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoders.get(tokenizer_file) or _encoders.setdefault(tokenizer_file, WordEncoder(tokenizer_file))
         part = TaskContext.get().partitionId()
         packer = Packer(length, open_windows, part << _TASK_BITS)
-        for batch in batches:
-            for at in range(0, len(batch), 1024):
-                some = batch.iloc[at : at + 1024]
-                texts = [t or "" for t in some.iloc[:, 1]]
-                for doc, raw in zip(some.iloc[:, 0], encoder.encode(texts)):
-                    ids = np.frombuffer(raw + end, "<u4")
-                    packer.add(doc, 0, ids, len(ids))
-                yield _frame(id_col, packer.take(), with_ids)
-        yield from leftovers(packer, part)
+
+        def pieces() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                    found, texts = (c.to_pylist() for c in batch.slice(at, _TEXTS_AT_ONCE).columns)
+                    for doc, raw in zip(found, encoder.encode([t or "" for t in texts])):
+                        ids = np.frombuffer(raw + end, "<u4")
+                        packer.add(doc, 0, ids, len(ids))
+                    yield _frame(id_col, packer.take(), with_ids)
+            yield from leftovers(packer, part)
+
+        for frame in pieces():
+            yield pa.RecordBatch.from_pandas(frame, columns, preserve_index=False)
 
     def leftovers(packer: Packer, part: int) -> Iterator[pd.DataFrame]:
         last = packer.finish()
@@ -231,7 +243,7 @@ def pack(
         return merge
 
     texts = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
-    packed = materialize(texts.mapInPandas(pack_texts, schema), f"{folder}/0")
+    packed = materialize(texts.mapInArrow(pack_texts, schema), f"{folder}/0")
     finished, level = [packed.where("part IS NULL")], 0
     parts = (packed.agg(F.max("part")).first()[0] or 0) + 1
     while parts > 1:
