@@ -28,7 +28,7 @@ def unescape(text: Column) -> Column:
 
 def escape_role(role: Column) -> Column:
     """A role ends at the first line break, so its own line breaks are escaped too."""
-    return F.regexp_replace(escape(role), "\n", "\\\\\\\\\n")
+    return F.regexp_replace(escape(role), "\n", "\\\\\n")
 
 
 def turn_head(role: Column) -> Column:

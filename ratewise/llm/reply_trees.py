@@ -64,7 +64,8 @@ def branches(messages: DataFrame, folder: str) -> DataFrame:
             f"{folder}/up-{len(jumps)}",
         )
     paths = leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("above"))
-    for k, jump in enumerate(jumps):
+    # Longest jumps first: a short path then stays one row until the last few joins.
+    for k, jump in reversed(list(enumerate(jumps))):
         here = F.struct("message", "above")
         there = F.struct(F.col("up").alias("message"), (F.col("above") + 2**k).alias("above"))
         paths = (
