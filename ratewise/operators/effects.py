@@ -22,6 +22,7 @@ folds of a cross-validation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -40,8 +41,8 @@ def _lit(x: float) -> str:
 
 
 def penalty_grid(start: float, stop: float, step: float) -> list[float]:
-    """``start + i·step`` for every i with the value at most ``stop``; both ends included."""
-    n = int(round((stop - start) / step))
+    """``start + i·step`` for every i with the value at most ``stop``, as far as rounding tells."""
+    n = math.floor((stop - start) / step + 1e-9)
     return [round(start + i * step, 10) for i in range(n + 1)]
 
 

@@ -129,8 +129,12 @@ def fit_joint_effects(
             (r_new / d).alias("z"),
             F.col("p").alias("q"),
         )
-        if r_norm <= tol * b_norm or not math.isfinite(r_norm):
+        if not math.isfinite(r_norm):
+            raise ArithmeticError(f"the joint effects diverged in step {it}")
+        if r_norm <= tol * b_norm:
             break
         beta = rz_new / rz
         rz = rz_new
+    else:
+        raise ArithmeticError(f"the joint effects did not converge in {max_iter} steps")
     return state.select("kind", "key", F.col("x").alias("effect"))

@@ -154,14 +154,9 @@ def stratified_sample(
     breakpoints, value_counts = label_summary(df, label)
 
     # The hash is computed once per row and written with the stratum; every later pass
-    # reads the long hash prefix instead of hashing again. A scan that arrives in fewer
-    # partitions than there are cores is spread first.
-    spread = df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        spread = df.repartition(cores)
+    # reads the long hash prefix instead of hashing again.
     ranked = materialize(
-        spread.select(
+        df.select(
             *cols,
             stratum_column(label, breakpoints).alias("_stratum"),
             hex_prefix_value(hash_order_key(seed, *key_cols), _HASH_BITS // 4).alias("_hv"),

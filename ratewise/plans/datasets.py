@@ -10,7 +10,6 @@ the next job rebuilds (and overwrites) it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.columns import release_year, round_to_month
 from ratewise.operators.joins import lookup_join
 from ratewise.operators.split import repair_cold_start, stratified_sample, unseen_keys
-from ratewise.session import dataset_folder, materialize, materialize_counted
+from ratewise.session import dataset_folder, input_name, materialize, materialize_counted
 from ratewise.sources.catalogue import latest_catalogue, parse_movie_lines
 from ratewise.sources.history import rating_quarantine, valid_ratings
 from ratewise.sources.tables import read_movie_lines, read_ratings
@@ -39,14 +38,14 @@ def forget() -> None:
 
 def memo_object(spark: SparkSession, data_dir: str, name: str, make: Callable[[], object]) -> object:
     """``make()`` once per application and input, e.g. a fitted model whose tables are written."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    key = (spark.sparkContext.applicationId, input_name(data_dir), name)
     if key not in _objects:
         _objects[key] = make()
     return _objects[key]
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build: Callable[[str], DataFrame]) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    key = (spark.sparkContext.applicationId, input_name(data_dir), name)
     path = _built.get(key)
     if path is None:
         path = dataset_folder(spark, data_dir, name)
@@ -92,7 +91,7 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = 1, fraction: floa
         out = enriched.select(*SPLIT_COLUMNS, "stratum", "in_sample", "returned")
         materialize(out, path, partition_by=["split"])
 
-    return _memo(spark, data_dir, f"split_seed{seed}", build)
+    return _memo(spark, data_dir, f"split_seed{seed}_of{fraction}", build)
 
 
 def split_valid_ratings(valid: DataFrame, seed: int = 1, fraction: float = 0.1) -> DataFrame:

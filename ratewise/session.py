@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import time
 import uuid
@@ -37,9 +38,14 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def input_name(data_dir: str) -> str:
+    """One name for an input folder: a URI as it is, a local path from the root."""
+    return data_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", data_dir) else os.path.abspath(data_dir)
+
+
 def dataset_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder under the work root that belongs to one input directory."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(input_name(data_dir).encode()).hexdigest()[:12]
     return "/".join([work_root(spark), "ratewise", tag, *parts])
 
 
@@ -72,18 +78,19 @@ def materialize_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
 def publish_version(df: DataFrame, base: str) -> str:
     """Writes ``df`` as a new version folder under ``base`` and returns its path.
 
-    Readers take the newest complete version (``read_published``), so a reader sees either
-    the previous tables or the new ones, never a half-written mix; a failed write leaves no
-    version behind for readers to pick.
+    The version is entered in the list of published ones only after it was written whole, and
+    readers (``read_published``) take the newest on that list. A write that stops half-way
+    leaves them with the previous version.
     """
     version = time.time_ns()
     path = f"{base}/version={version}"
     df.write.mode("overwrite").parquet(path)
+    listed = df.sparkSession.range(1).select(F.lit(version).alias("version"))
+    listed.write.mode("append").parquet(f"{base}/published")
     return path
 
 
 def read_published(spark: SparkSession, base: str) -> DataFrame:
     """The newest version written by ``publish_version`` under ``base``."""
-    versions = spark.read.parquet(base)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).drop("version")
+    latest = spark.read.parquet(f"{base}/published").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{base}/version={latest}")
