@@ -4,11 +4,13 @@ The mix holds ``volume`` times the words of the whole corpus, shared among the s
 weight. A source cannot give more than ``max_repeats`` times its own words; what it cannot
 take is shared again by weight among the others, until none is above its limit. The target
 over the source's words is its repetition rate: every document is taken floor(rate) times,
-and once more with probability equal to the fraction, decided by a hash of its id.
+and once more with probability equal to the fraction, decided by a hash of its id. A few long
+documents could carry a source far off its target, so those that hold more than a thousandth
+of their source's words are drawn in turn instead of each by itself.
 
 Defined results: a null text has no words; a null source is a source of its own, last in
 order; a source without words has target 0 and its documents are not taken. The choice
-depends on ids and ``seed`` only, so reruns agree.
+depends on the rows and ``seed`` only, so reruns agree.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from ratewise.session import materialize, scratch_folder
 
 # Words are runs of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Documents with more than one in so many of their source's words are long.
+LONG_SHARE = 1000
 
 
 def word_count(text: str) -> Column:
@@ -64,12 +68,44 @@ def source_targets(
     )
 
 
-def drawn_copies(rate: str, id_col: str, seed: int) -> Column:
-    """floor(rate) copies, and one more with the fraction as its probability."""
-    # 53 bits of the hash as a number from 0 up to 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(2.0**53)
-    whole = F.floor(rate)
-    return whole + (draw < F.col(rate) - whole).cast("long")
+def _uniform(seed: int, column: str) -> Column:
+    """53 bits of a hash as a number from 0 up to 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(column)), 11) / F.lit(2.0**53)
+
+
+def long_draws(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``source, id, drawn``: the draws of long documents, fewer than ``LONG_SHARE`` per source.
+
+    They are lined up by size, and the running sum of their fractions, from a hashed start on,
+    draws a document whenever it passes a whole number. Each is drawn with its fraction as
+    probability, and one that is drawn makes up for the one before that was not.
+    """
+    sized = lookup_join(sizes, targets, ["source"], null_safe=True, measure=True)
+    long = sized.where(F.col("size") * LONG_SHARE > F.col("source_size"))
+    long = long.groupBy("source", "id").agg(F.max("size").alias("size"), F.max(F.col("rate") % 1).alias("fraction"))
+    by_size = Window.partitionBy("source").orderBy(F.desc("size"), F.xxhash64(F.lit(seed), "id"), "id")
+    place = F.row_number().over(by_size)
+
+    def whole(n: Column) -> Column:
+        return F.floor(n * F.col("fraction") + _uniform(seed, "source"))
+
+    return long.select("source", "id", (whole(place) - whole(place - 1)).alias("drawn"))
+
+
+def _with_copies(docs: DataFrame, rows: DataFrame, text_col: str, id_col: str, source_col: str, seed: int, **shares) -> DataFrame:
+    """``rows`` (which have ``id, source``) or else the sizes of ``docs``, with ``copies``,
+    ``source_size`` and ``target``."""
+    folder = scratch_folder(docs.sparkSession, "mix")
+    sizes = materialize(
+        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")),
+        f"{folder}/sizes",
+    )
+    targets = materialize(source_targets(sizes, **shares), f"{folder}/targets")
+    long = materialize(long_draws(sizes, targets, seed), f"{folder}/long")
+    known = lookup_join(sizes if rows is None else rows, targets, ["source"], null_safe=True, measure=True)
+    drawn = F.coalesce("drawn", (_uniform(seed, "id") < F.col("rate") % 1).cast("long"))
+    known = lookup_join(known, long, ["source", "id"], null_safe=True, measure=True)
+    return known.withColumn("copies", F.floor("rate") + drawn)
 
 
 def copies_taken(
@@ -77,21 +113,15 @@ def copies_taken(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
-    weights: Sequence[float] = (3, 1, 2),
-    volume: float = 1.5,
-    max_repeats: float = 2.0,
     seed: int = 17,
+    **shares,
 ) -> DataFrame:
-    """One row per document: ``id, source, size, source_size, target, copies``."""
-    sizes = materialize(
-        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")),
-        scratch_folder(docs.sparkSession, "mix-sizes"),
-    )
-    targets = materialize(
-        source_targets(sizes, weights, volume, max_repeats), scratch_folder(docs.sparkSession, "mix-targets")
-    )
-    return lookup_join(sizes, targets, ["source"], null_safe=True, measure=True).select(
-        "id", "source", "size", "source_size", "target", drawn_copies("rate", "id", seed).alias("copies")
+    """One row per document: ``id, source, size, source_size, target, copies``.
+
+    ``shares`` are the options of ``source_targets``.
+    """
+    return _with_copies(docs, None, text_col, id_col, source_col, seed, **shares).select(
+        "id", "source", "size", "source_size", "target", "copies"
     )
 
 
@@ -100,22 +130,16 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
-    weights: Sequence[float] = (3, 1, 2),
-    volume: float = 1.5,
-    max_repeats: float = 2.0,
     seed: int = 17,
+    **shares,
 ) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken. Texts are not
     shuffled unless there are too many sources to broadcast."""
-    sizes = docs.select(F.col(source_col).alias("source"), word_count(text_col).alias("size"))
-    targets = materialize(
-        source_targets(sizes, weights, volume, max_repeats), scratch_folder(docs.sparkSession, "mix-targets")
-    )
     rows = docs.select(
         F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source")
     )
     return (
-        lookup_join(rows, targets, ["source"], null_safe=True, measure=True)
-        .select("row", F.explode(F.array_repeat(F.lit(0), drawn_copies("rate", "id", seed).cast("int"))))
+        _with_copies(docs, rows, text_col, id_col, source_col, seed, **shares)
+        .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         .select("row.*")
     )

@@ -48,6 +48,9 @@ def test_mix_takes_what_was_drawn_and_meets_its_targets(docs, rows):
     assert sum(t for t, _ in targets.values()) == pytest.approx(1.5 * sum(r["size"] for r in taken))
     assert all(t <= 2 * s for t, s in targets.values())
     assert mixing.mix(docs).count() == sum(r["copies"] for r in taken)
+    for source, (target, _) in targets.items():
+        own = [r for r in taken if r["source"] == source]
+        assert abs(sum(r["size"] * r["copies"] for r in own) - target) <= max(r["size"] for r in own)
 
 
 def test_reply_trees_rank_branches_and_leave_out_cycles(spark):
