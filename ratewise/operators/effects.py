@@ -73,12 +73,16 @@ class Stage:
 
 @dataclass
 class EffectModel:
-    """Fitted sequential effects for one key list over a set of penalties."""
+    """Fitted sequential effects for one key list over a set of penalties.
+
+    ``optional`` names stages whose unseen keys add 0; any other makes a prediction null.
+    """
 
     keys: list[str]
     penalties: list[float]
     stages: list[Stage]
     mu: dict
+    optional: set[str] = field(default_factory=set)
 
     def mu_column(self) -> Column:
         return F.expr(mu_sql(self.mu))
@@ -89,14 +93,18 @@ class EffectModel:
 
     def prediction_sql(self, lam: float) -> str:
         mu = mu_sql(self.mu)
-        return "(" + " + ".join([mu] + [st.effect_sql(lam, mu) for st in self.stages]) + ")"
+        effects = [
+            f"coalesce({st.effect_sql(lam, mu)}, 0D)" if st.name in self.optional else st.effect_sql(lam, mu)
+            for st in self.stages
+        ]
+        return "(" + " + ".join([mu] + effects) + ")"
 
     def prediction(self, lam: float) -> Column:
         """μ plus every stage's effect at ``lam``; null when a key has no fitted group."""
         return F.expr(self.prediction_sql(lam))
 
     def missing_sql(self) -> str:
-        return "(" + " OR ".join(st.missing_sql() for st in self.stages) + ")"
+        return "(" + " OR ".join(st.missing_sql() for st in self.stages if st.name not in self.optional) + ")"
 
     def any_missing(self) -> Column:
         return F.expr(self.missing_sql())

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.joins import broadcast_if_small
+from ratewise.session import materialize_counted, scratch_folder
 
-# Extra candidates per user, so that items whose sums round to equal scores are all ranked.
-_MARGIN = 10
+# Item parts closer than this may give equal scores once a user's part is added.
+_ROUNDING = "1e-12D"
 
 
 def top_unseen_items(
@@ -32,20 +33,24 @@ def top_unseen_items(
     item_id ascending, where score = user_part + item_part.
     """
     order = Window.orderBy(F.col("item_part").desc(), F.col("item_id").asc())
+    near = f"OVER (ORDER BY item_part DESC RANGE BETWEEN CURRENT ROW AND {_ROUNDING} FOLLOWING)"
     ranked = item_scores.withColumn("grank", F.row_number().over(order))
-    n_items = item_scores.count()
+    # Equal item parts give equal scores, in the order of the ranking; only unequal ones that
+    # may round to one score call for candidates beyond the cut.
+    alike = F.expr(f"min(item_part) {near}") == F.col("item_part")
+    last = F.when(alike, F.col("grank")).otherwise(F.expr(f"max(grank) {near}")).alias("last")
+    ranked, n_items = materialize_counted(
+        ranked.select("item_id", "item_part", "grank", last), scratch_folder(item_scores.sparkSession, "ranked-items")
+    )
     n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
-    users = user_scores.join(n_seen, "user_id", "left").select(
-        "user_id",
-        "user_part",
-        F.explode(
-            F.sequence(
-                F.lit(1),
-                F.least(F.lit(n_items), F.lit(k + _MARGIN) + F.coalesce(F.col("n_seen"), F.lit(0))).cast("int"),
-            )
-        ).alias("grank"),
-    ).where(F.lit(n_items) > 0)
-    cands = users.join(broadcast_if_small(ranked), "grank").join(seen, ["user_id", "item_id"], "left_anti")
+    cut = F.least(F.lit(n_items), F.lit(k) + F.coalesce(F.col("n_seen"), F.lit(0))).cast("int")
+    users = (
+        user_scores.join(n_seen, "user_id", "left")
+        .withColumn("grank", cut)
+        .join(broadcast_if_small(ranked.select("grank", "last"), rows=n_items), "grank")
+        .select("user_id", "user_part", F.explode(F.sequence(F.lit(1), F.col("last"))).alias("grank"))
+    )
+    cands = users.join(broadcast_if_small(ranked.drop("last"), rows=n_items), "grank").join(seen, ["user_id", "item_id"], "left_anti")
     score = F.col("user_part") + F.col("item_part")
     per_user = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (

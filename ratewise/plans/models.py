@@ -66,14 +66,14 @@ MODEL_COLUMNS = ["user_id", "item_id", "rating", "genres", "release_year"]
 FILM_ATTRIBUTES = ["genres", "release_year"]
 
 
-def _model_rows(df: DataFrame) -> DataFrame:
+def model_rows(df: DataFrame) -> DataFrame:
     return df.select(*MODEL_COLUMNS)
 
 
 def sweep_curves(train: DataFrame, holdout: DataFrame, sweeps=SWEEPS) -> DataFrame:
     """``(model, penalty, rmse, n_missing)`` for every sweep, fitted and scored together."""
-    models = fit_effect_models(_model_rows(train), sweeps, determined_by_first=FILM_ATTRIBUTES)
-    return score_models(_model_rows(holdout), models).drop(GROUP, "n_scored", "rmse_scored")
+    models = fit_effect_models(model_rows(train), sweeps, determined_by_first=FILM_ATTRIBUTES)
+    return score_models(model_rows(holdout), models).drop(GROUP, "n_scored", "rmse_scored")
 
 
 def standard_models(spark: SparkSession, data_dir: str) -> dict[str, EffectModel]:
@@ -87,7 +87,7 @@ def standard_models(spark: SparkSession, data_dir: str) -> dict[str, EffectModel
         data_dir,
         "standard_models",
         lambda: fit_effect_models(
-            _model_rows(D.train_features(spark, data_dir)), SWEEPS, determined_by_first=FILM_ATTRIBUTES
+            model_rows(D.train_features(spark, data_dir)), SWEEPS, determined_by_first=FILM_ATTRIBUTES
         ),
     )
 
@@ -97,7 +97,7 @@ def standard_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def make() -> DataFrame:
         fitted = standard_models(spark, data_dir)
-        scored = score_models(_model_rows(D.holdout_features(spark, data_dir)), fitted)
+        scored = score_models(model_rows(D.holdout_features(spark, data_dir)), fitted)
         return scored.drop(GROUP, "n_scored", "rmse_scored")
 
     return D.memo_table(spark, data_dir, "curves", make)
@@ -308,8 +308,8 @@ def unbiased_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     chosen = {r["model"]: r["penalty"] for r in choose_best(inner_curves).collect()}
     refit = {n: (SWEEPS[n][0], [chosen[n]]) for n in SWEEPS if chosen.get(n) is not None}
-    models = fit_effect_models(_model_rows(train), refit, determined_by_first=FILM_ATTRIBUTES)
-    scores = score_models(_model_rows(hold), models).select(
+    models = fit_effect_models(model_rows(train), refit, determined_by_first=FILM_ATTRIBUTES)
+    scores = score_models(model_rows(hold), models).select(
         F.col("model").alias("sweep"), "penalty", "rmse"
     )
     mu = mean_rating(train)
@@ -374,7 +374,7 @@ def single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     shrunken mean of those residuals. A null genres string is one null label.
     """
     lam = tuned_penalties(spark, data_dir)["sweep_full"]
-    train = _model_rows(D.train_features(spark, data_dir))
+    train = model_rows(D.train_features(spark, data_dir))
     model = fit_effect_models(train, {"iu": (ITEM_USER, [lam])})["iu"]
     resid = model.attach(train.withColumn(GROUP, F.lit(0))).select(
         "genres", (F.col("rating") - model.prediction(lam)).alias("resid")
