@@ -362,7 +362,7 @@ def joint_penalized_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = D.train_features(spark, data_dir)
     return fit_joint_effects(
-        rows, ["item_id", "user_id", "genres", "release_year"], ["item", "user", "genres", "year"], JOINT_PENALTY
+        rows, {"item": "item_id", "user": "user_id"}, {"genres": "genres", "year": "release_year"}, JOINT_PENALTY
     )
 
 

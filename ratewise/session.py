@@ -14,6 +14,7 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def materialize_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     return written, int(observed.get["rows"])
 
 
-def publish_version(df: DataFrame, base: str) -> str:
+def publish_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:
     """Writes ``df`` as a new version folder under ``base`` and returns its path.
 
     The version is entered in the list of published ones only after it was written whole, and
@@ -84,7 +85,7 @@ def publish_version(df: DataFrame, base: str) -> str:
     """
     version = time.time_ns()
     path = f"{base}/version={version}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     listed = df.sparkSession.range(1).select(F.lit(version).alias("version"))
     listed.write.mode("append").parquet(f"{base}/published")
     return path

@@ -44,12 +44,16 @@ def orphan_rating_items(valid: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def conflicting_ratings(valid: DataFrame) -> DataFrame:
-    """User and film pairs rated more than once, with the spread of their scores."""
+    """User and film pairs rated more than once, with the spread of their scores.
+
+    Valid ratings are half stars, so a bit for each value counts the distinct ones in the same
+    pass as the other aggregates, with one shuffle.
+    """
     return (
         valid.groupBy("user_id", "item_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("rating").alias("n_distinct_ratings"),
+            F.bit_count(F.bit_or(F.expr("shiftleft(1, cast(rating * 2 as int))"))).cast("long").alias("n_distinct_ratings"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
             F.min("ts").alias("first_ts"),

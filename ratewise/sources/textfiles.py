@@ -1,63 +1,54 @@
 """Readers for the raw ``::``-delimited text files, as delivered before any conversion.
 
 * A ratings file holds ``user::film::rating::ts`` lines without a header.
-* A catalogue file holds ``id::title::genres`` lines; a film listed again further down
-  supersedes the earlier listing, so the line position matters.
+* A catalogue file holds ``id::title::genres`` lines; a film listed again further down, or in a
+  file whose name sorts later, supersedes the earlier listing, so the line position matters.
 
 Both are read with ``spark.read.text`` (one row per line, split across tasks) and parsed
-with the same column expressions as the Parquet line tables. A text file carries no line
-numbers, so the catalogue reader numbers lines from each row's position within its input
-split plus the number of lines in the splits before it (one small job counts the lines per
-split; the splits follow the file order).
+with the same column expressions as the Parquet line tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.columns import digits_to_long
+from ratewise.sources.deliveries import parsed_rating, unreadable_reason
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, value``: every line of the text file(s) at ``path``, numbered from 1."""
+def read_catalogue_file(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, value`` of the catalogue text file(s) at ``path``, for ``parse_movie_lines``.
+
+    Lines are numbered from 1 through all files in the order of their names. A text file
+    carries no line numbers, so each line's place within its block of the file is added to the
+    number of lines in the blocks before it.
+    """
+    block = ["_file", "_start"]
     text = spark.read.text(path).select(
-        F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"), "value"
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
     )
-    counts = sorted((r["_part"], r["count"]) for r in text.groupBy("_part").count().collect())
-    offsets, before = [], 0
-    for part, n in counts:
-        offsets.append((part, before))
-        before += n
-    # One row per input split: a bounded table, broadcast to every task.
-    starts = spark.createDataFrame(offsets, "_part int, _start long")
-    within = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return text.join(F.broadcast(starts), "_part").select(
-        (F.col("_start") + within + 1).alias("line_no"), "value"
+    # One row per block of a file, so the running total is over a small table.
+    blocks = text.groupBy(*block).agg(F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first"))
+    earlier = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return text.join(F.broadcast(blocks), block).select(
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"
     )
 
 
-def parse_rating_file_lines(lines: DataFrame) -> DataFrame:
-    """Typed ``user_id, item_id, rating, ts`` from ``user::film::rating::ts`` lines.
+def read_rating_file(spark: SparkSession, path: str) -> DataFrame:
+    """``user_id, item_id, rating, ts`` of the readable lines of the ratings text file(s).
 
-    Fields that do not parse become null, as in the typed history table, so the usual
-    validation and quarantine apply afterwards; lines without four fields are dropped.
+    Ratings off the half-star scale stay; the history's own validation sets them aside.
     """
-    parts = F.split(F.regexp_replace(F.col("value"), r"\r\z", ""), "::", -1)
-    rating_txt = F.get(parts, 2)
-    return lines.where(F.size(parts) == 4).select(
-        digits_to_long(F.trim(F.get(parts, 0))).alias("user_id"),
-        digits_to_long(F.trim(F.get(parts, 1))).alias("item_id"),
-        F.when(rating_txt.rlike(r"^[0-9]+(\.[0-9]+)?\z"), rating_txt.try_cast("double")).alias("rating"),
-        digits_to_long(F.trim(F.get(parts, 3))).alias("ts"),
-    )
+    lines = spark.read.text(path)
+    return lines.where(unreadable_reason(F.col("value")).isNull()).select(*parsed_rating(F.col("value")))
 
 
-def read_rating_file(spark: SparkSession, path: str) -> DataFrame:
-    """The rating history from a ``::`` text file (no line numbers are needed)."""
-    return parse_rating_file_lines(spark.read.text(path))
-
-
-def read_catalogue_file(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, value`` of a catalogue text file, ready for ``parse_movie_lines``."""
-    return read_lines(spark, path)
+def rating_file_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, value, reason`` of every line that ``read_rating_file`` leaves out."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    return lines.withColumn("reason", unreadable_reason(F.col("value"))).where("reason IS NOT NULL")

@@ -154,7 +154,7 @@ def test_joint_effects_solve_the_normal_equations(spark):
     got = {
         (r["kind"], r["key"]): r["effect"]
         for r in fit_joint_effects(
-            rows, ["item_id", "user_id", "genres", "release_year"], ["item", "user", "genres", "year"], 1.0
+            rows, {"item": "item_id", "user": "user_id"}, {"genres": "genres", "year": "release_year"}, 1.0
         ).collect()
     }
     index = {k: i for i, k in enumerate(sorted(got))}

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 import ratewise.operators.effects as effects
 from ratewise.plans import datasets as D
 from ratewise.plans import explore, load, models
-from ratewise.sources.catalogue import parse_movie_lines
+from ratewise.sources.catalogue import latest_catalogue, parse_movie_lines
 from ratewise.sources.tables import read_movie_lines, read_ratings
-from ratewise.sources.textfiles import read_catalogue_file, read_rating_file
+from ratewise.sources.textfiles import rating_file_rejects, read_catalogue_file, read_rating_file
 
 
 def _plan(df) -> str:
@@ -80,3 +80,22 @@ def test_text_files_round_trip_to_the_line_tables(spark, data_root):
 
     got = sorted(tuple(r) for r in read_rating_file(spark, os.path.join(work, "ratings.dat")).collect())
     assert got == sorted(tuple(r) for r in ratings)
+
+
+def test_lines_of_several_catalogue_files_follow_the_order_of_their_names(spark, tmp_path):
+    # Made-up listings; the second file is larger, so Spark reads it first.
+    (tmp_path / "1.dat").write_text("1::Old (1990)::A\n2::Two (1991)::B\n")
+    (tmp_path / "2.dat").write_text("1::New (1990)::A\n" + "".join(f"{i}::F (2000)::C\n" for i in range(3, 500)))
+    lines = read_catalogue_file(spark, str(tmp_path))
+    assert sorted(r["line_no"] for r in lines.collect()) == list(range(1, 501))
+    titles = {r["item_id"]: r["title"] for r in latest_catalogue(parse_movie_lines(lines)).collect()}
+    assert titles[1] == "New (1990)" and titles[2] == "Two (1991)"
+
+
+def test_rating_file_lines_that_are_no_ratings_are_set_aside_with_a_reason(spark, tmp_path):
+    # Made-up lines, most of them broken.
+    lines = ["1::2::3.5::1000000000", "user9::1::4::1", "1::2::3", "", "1::2::good::5", "1::2::3::x"]
+    (tmp_path / "r.dat").write_text("\n".join(lines) + "\n")
+    assert [tuple(r) for r in read_rating_file(spark, str(tmp_path)).collect()] == [(1, 2, 3.5, 1000000000)]
+    rejects = {r["value"]: r["reason"] for r in rating_file_rejects(spark, str(tmp_path)).collect()}
+    assert rejects == dict(zip(lines[1:], ["bad_id", "field_count", "blank", "bad_rating", "bad_ts"]))

@@ -61,7 +61,7 @@ def test_files_much_older_than_the_newest_are_ingested(spark, tmp_path):
 def test_a_solver_that_does_not_converge_says_so(spark):
     rows = spark.createDataFrame([(i * i % 7, i % 5, float(i % 4)) for i in range(33)], "a long, b long, rating double")
     with pytest.raises(ArithmeticError):
-        fit_joint_effects(rows, ["a", "b"], ["a", "b"], 1.0, max_iter=1)
+        fit_joint_effects(rows, {"a": "a", "b": "b"}, {}, 1.0, max_iter=1)
 
 
 def test_uris_do_not_depend_on_the_working_folder():

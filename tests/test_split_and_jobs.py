@@ -101,11 +101,10 @@ def test_sweep_matches_a_plain_per_penalty_loop(spark, data_root):
 def test_recommendations_match_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = recommend.recommend_top_items(spark, folder).toPandas()
-    base, mu = deliveries.publish_final_model(spark, folder)
-    from ratewise.session import read_published
+    effects, mu = deliveries.published_final_model(spark, folder)
     from ratewise.functions.columns import release_year
 
-    eff = [read_published(spark, f"{base}/stage{j}").toPandas() for j in range(4)]
+    eff = [table.toPandas() for table in effects.values()]
     b_item = dict(zip(eff[0].item_id, eff[0].effect))
     b_user = dict(zip(eff[1].user_id, eff[1].effect))
     b_genre = {(None if g is None else g): e for g, e in zip(eff[2].genres, eff[2].effect)}
