@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import domain_fit as lm_fit
 from ratewise.llm import quality_votes as voting
-from ratewise.llm import chat_template, exact_index, mixing, near_copies as near, packing, product_search, repeated_strings as repeats, reply_trees
+from ratewise.llm import bpe_codec, chat_template, exact_index, mixing, near_copies as near, packing, product_search
+from ratewise.llm import repeated_strings as repeats, reply_trees, token_alignment
 from ratewise.operators.joins import broadcast_if_small
 from ratewise.session import materialize_counted, scratch_folder
 
@@ -22,6 +23,10 @@ from ratewise.session import materialize_counted, scratch_folder
 QUALITY_THRESHOLD = 0.3
 
 
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -64,7 +69,7 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = _tokenizer("word_bpe_49k.json", tokenizer_dir)
     return packing.pack(_table(spark, data_dir, "documents"), tokenizer, with_ids=False).drop("ids")
 
 
@@ -117,3 +122,30 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("begin").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer overlap in every document,
+    and how usual these overlaps are in the corpus."""
+    aligned = token_alignment.aligned(
+        _table(spark, data_dir, "documents"),
+        _tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir),
+        _tokenizer("piece_bpe_32k.model", tokenizer_dir),
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.compare(aligned.withColumn("groups", digest)).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"),
+    )
+
+
+def encoded_texts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that these decode to."""
+    tokenizer = _tokenizer("word_bpe_49k.json", tokenizer_dir)
+    docs = _table(spark, data_dir, "documents")
+    return docs.select("doc_id", bpe_codec.encode("text", tokenizer).alias("ids")).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe_codec.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+    )
