@@ -4,8 +4,8 @@ Every job starts from the same few tables: the parsed catalogue, the train/holdo
 (written as two tables, partitioned by ``split``), the feature tables and the tuned penalty
 curves. Each is written under the session's work folder the first time a job needs it and
 read back from there afterwards, as a data team's scheduled pipeline would do. Within one
-application a table is built once per input directory; ``forget()`` drops that knowledge so
-the next job rebuilds (and overwrites) it.
+application a table is built once for each state of the input; changed input files or
+``forget()`` make the next job rebuild (and overwrite) it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.columns import release_year, round_to_month
 from ratewise.operators.joins import lookup_join
 from ratewise.operators.split import repair_cold_start, stratified_sample, unseen_keys
-from ratewise.session import dataset_folder, input_name, materialize, materialize_counted
+from ratewise.session import dataset_folder, input_name, input_state, materialize, materialize_counted
 from ratewise.sources.catalogue import latest_catalogue, parse_movie_lines
 from ratewise.sources.history import rating_quarantine, valid_ratings
 from ratewise.sources.tables import read_movie_lines, read_ratings
@@ -36,16 +36,22 @@ def forget() -> None:
     _objects.clear()
 
 
+def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """What a table was built for: changed input makes another key."""
+    state = input_state(spark, data_dir, ["ratings", "movie_lines", "rating_lines"])
+    return spark.sparkContext.applicationId, input_name(data_dir), state, name
+
+
 def memo_object(spark: SparkSession, data_dir: str, name: str, make: Callable[[], object]) -> object:
     """``make()`` once per application and input, e.g. a fitted model whose tables are written."""
-    key = (spark.sparkContext.applicationId, input_name(data_dir), name)
+    key = _key(spark, data_dir, name)
     if key not in _objects:
         _objects[key] = make()
     return _objects[key]
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build: Callable[[str], DataFrame]) -> DataFrame:
-    key = (spark.sparkContext.applicationId, input_name(data_dir), name)
+    key = _key(spark, data_dir, name)
     path = _built.get(key)
     if path is None:
         path = dataset_folder(spark, data_dir, name)

@@ -29,12 +29,16 @@ from ratewise.operators.effects import (
     score_models,
 )
 from ratewise.operators.joint import fit_joint_effects
+from ratewise.operators.resampling import rmse_gains
 from ratewise.operators.split import repair_cold_start, stratified_sample, unseen_keys
 from ratewise.operators.tuning import best_penalties as choose_best
 from ratewise.operators.tuning import best_result_message
 from ratewise.plans import datasets as D
 from ratewise.session import materialize, scratch_folder
 
+# The shared guest account: many people, so it gets no recommendations.
+GUEST_USER = 0
+
 ITEM = ["item_id"]
 ITEM_USER = ["item_id", "user_id"]
 ITEM_USER_YEAR = ["item_id", "user_id", "release_year"]
@@ -271,6 +275,20 @@ def tune_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.memo_table(spark, data_dir, "model_comparison", make)
 
 
+def model_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model really beats the one before it: the difference in holdout RMSE and
+    its 95% interval over redraws of the holdout's users. Rows of the shared guest account come
+    from many people, so each is drawn by itself."""
+    predictions = ["pred_mean", "pred_item", "pred_item_user", "pred_item_user_year", "pred_full"]
+    gains = rmse_gains(
+        predict_holdout(spark, data_dir), "rating", predictions, unit="user_id", alone=F.col("user_id") == GUEST_USER
+    )
+    names = F.array(*[F.lit(name) for name, _ in MODEL_NAMES])
+    return gains.select(
+        names[F.col("place")].alias("model"), names[F.col("place") - 1].alias("previous_model"), "gain", "lower", "upper"
+    )
+
+
 def wrong_order_full_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's sweep with year fitted before genre, and its difference."""
     train = D.train_features(spark, data_dir)

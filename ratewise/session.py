@@ -44,6 +44,19 @@ def input_name(data_dir: str) -> str:
     return data_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", data_dir) else os.path.abspath(data_dir)
 
 
+def input_state(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> tuple:
+    """Size, number of files and time of change of the named tables, to notice new input."""
+    state = []
+    for table in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            content = files.getContentSummary(path)
+            changed = files.getFileStatus(path).getModificationTime()
+            state.append((table, content.getLength(), content.getFileCount(), changed))
+    return tuple(state)
+
+
 def dataset_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder under the work root that belongs to one input directory."""
     tag = hashlib.sha1(input_name(data_dir).encode()).hexdigest()[:12]
@@ -91,7 +104,16 @@ def publish_version(df: DataFrame, base: str, partition_by: Sequence[str] = ())
     return path
 
 
-def read_published(spark: SparkSession, base: str) -> DataFrame:
-    """The newest version written by ``publish_version`` under ``base``."""
-    latest = spark.read.parquet(f"{base}/published").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{base}/version={latest}")
+def published_versions(spark: SparkSession, base: str) -> list[int]:
+    """The versions written whole by ``publish_version`` under ``base``, oldest first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/published")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return []
+    return sorted(row["version"] for row in spark.read.parquet(f"{base}/published").collect())
+
+
+def read_published(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
+    """A version written by ``publish_version`` under ``base``, the newest one by default."""
+    if version is None:
+        version = spark.read.parquet(f"{base}/published").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{base}/version={version}")
