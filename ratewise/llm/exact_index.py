@@ -105,8 +105,12 @@ def exact_groups(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger id repeats."""
-    groups = exact_groups(docs, id_col, text_col)
+    """``docs`` without the rows whose text another row with a larger id repeats. Of rows that
+    repeat an id one stays."""
     folder = scratch_folder(docs.sparkSession, "exact-copies")
-    copies, count = materialize_counted(groups.where(~F.col("kept")).select(F.col("id").alias(id_col)), folder)
-    return docs.join(broadcast_if_small(copies, rows=count), id_col, "left_anti").select(*docs.columns)
+    ids = exact_groups(docs, id_col, text_col).groupBy(F.col("id").alias(id_col))
+    ids = ids.agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("NOT kept OR rows > 1")
+    ids, count = materialize_counted(ids, folder)
+    once = docs.join(broadcast_if_small(ids, rows=count), id_col, "left_anti")
+    again = docs.join(broadcast_if_small(ids.where("kept"), rows=count), id_col, "left_semi").dropDuplicates([id_col])
+    return once.unionByName(again).select(*docs.columns)

@@ -212,6 +212,8 @@ def near_copies(
     """
     folder = scratch_folder(docs.sparkSession, "near-copies")
     runs = math.ceil(math.log(miss) / math.log(1 - similarity)) if similarity < 1 else 1
+    if runs > SAMPLED:
+        raise ValueError(f"a similarity of {similarity} takes {runs} runs to miss {miss} of the links; there are {SAMPLED}")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = materialize(texts.mapInPandas(_signatures, "id long, digest binary, sampled array<long>"), f"{folder}/rows")
     sets = materialize(
@@ -220,7 +222,7 @@ def near_copies(
         .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("sampled").alias("sampled")),
         f"{folder}/sets",
     )
-    found = materialize(buckets(sets.select("id", "sampled"), min(runs, SAMPLED), folder), f"{folder}/found")
+    found = materialize(buckets(sets.select("id", "sampled"), runs, folder), f"{folder}/found")
     paths, count = materialize_counted(
         found.groupBy("id").agg(F.sort_array(F.collect_set("bucket")).alias("paths")), f"{folder}/paths"
     )

@@ -77,6 +77,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         rules = json.loads(self.tokenizer.to_str())
+        self.special = [t["content"] for t in rules["added_tokens"]]
         steps = rules["pre_tokenizer"].get("pretokenizers", [])
         self.plain = None
         if _lowers(rules["normalizer"]) and any(x["type"] == "Split" for x in steps):
@@ -85,14 +86,21 @@ class WordEncoder:
         self.words, self.runs = Remembered(), Remembered()
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        whole = {}
         if self.plain:
             # The lower case of a capital sigma would depend on its place in the word.
-            texts = [unicodedata.normalize("NFC", t).replace("\u03a3", "\u03c3").lower() for t in texts]
+            lowered = [unicodedata.normalize("NFC", t).replace("\u03a3", "\u03c3").lower() for t in texts]
+            # Special tokens count only as they are written, not in capitals.
+            whole = {i: texts[i] for i, t in enumerate(lowered) if any(s in t for s in self.special)}
+            texts = ["" if i in whole else t for i, t in enumerate(lowered)]
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = list(set().union(*split).difference(self.words))
         self.words.learn(new, self._encoded(new) if self.plain else _ids(self.tokenizer, new))
         get = self.words.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        encoded = [b"".join(map(get, words)) for words in split]
+        for i, ids in zip(whole, _ids(self.tokenizer, list(whole.values()))):
+            encoded[i] = ids
+        return encoded
 
     def _encoded(self, words: list[str]) -> Iterator[bytes]:
         runs = [w.rstrip(string.punctuation) for w in words]

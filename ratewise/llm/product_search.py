@@ -9,7 +9,8 @@ compete. The best rows of each shard are merged per query.
 
 Defined results: vectors that are null or hold a null component take no part; shorter
 vectors count as padded with zeros; equal scores go to the smaller id; a query never finds
-its own id; a query with fewer than k candidates gets all of them.
+its own id; a query with fewer than k candidates gets all of them; of rows that repeat an id
+one counts.
 """
 
 from __future__ import annotations
@@ -96,6 +97,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
 
     def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
+        # Rows that repeat an id came to the same shard and block.
+        rows, asked = rows.drop_duplicates("id"), asked.drop_duplicates("id")
         width = max([0, *map(len, rows["vector"]), *map(len, asked["vector"])])
         if len(rows) and len(asked) and width:
             shard = Shard(rows["id"].to_numpy(), _matrix(rows["vector"], width))

@@ -10,7 +10,8 @@ a URL, so that a page captured very often is not sorted in one task.
 
 Defined results (``outcome``): ``resolved``; ``no response`` if there is none earlier or the
 URL or time is null; ``changed`` if a validator differs. Responses of the same instant are not
-earlier; of several at one time the one with the largest id counts.
+earlier; of several at one time the one with the largest id counts. A revisit that is repeated
+gives a row each time; of responses that repeat an id one counts.
 """
 
 from __future__ import annotations
@@ -26,11 +27,19 @@ PERMITTED = ["cache-control", "content-location", "date", "etag", "expires", "la
 
 def canonical_url(url: Column) -> Column:
     """A URL without scheme, ``www.``, default port, fragment, campaign parameters and final
-    slash, its host in lower case."""
+    slash, its host in lower case, its parameters in order and escapes only where needed."""
     rest = F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(rest, r"^[^/?]*", 0)), r"^www\.|:(80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(rest, r"^[^/?]*(.*)$", 1), r"(?<=[?&])utm_[^&]*(&|$)", "")
-    return F.concat(host, F.regexp_replace(path, r"/?[?&]*$", ""))
+    path = F.regexp_replace(path, r"/?[?&]*$", "")
+
+    def part(pattern: str, separator: str) -> Column:
+        pieces = F.split(F.regexp_extract(path, pattern, 1), separator)
+        # Decoding and encoding again writes every escape in one way; broken ones stay.
+        return F.transform(pieces, lambda x: F.coalesce(F.url_encode(F.try_url_decode(x)), x))
+
+    parameters = F.array_join(F.array_sort(part(r"\?(.*)$", "&")), "&")
+    return F.concat(host, F.array_join(part(r"^([^?]*)", "/"), "/"), F.when(parameters != "", F.concat(F.lit("?"), parameters)).otherwise(""))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -60,16 +69,19 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         .where("revisit")
         .join(carried, ["key", "hour"])
         .select("id", F.coalesce("latest", "carried")["id"].alias("response_id"))
+        .dropDuplicates(["id"])
     )
 
     responses = captures.where("status = 200").select(
         F.col("id").alias("response_id"), F.col("headers").alias("full_headers"), F.col("content").alias("full_content")
-    )
+    ).dropDuplicates(["response_id"])
     revisits = captures.where("status = 304").select("id", "url", "at", "headers")
     joined = revisits.join(matched, "id", "left").join(responses, "response_id", "left")
 
     def differs(name: str) -> Column:
-        return F.coalesce(F.col("headers")[name] != F.col("full_headers")[name], F.lit(False))
+        # A weak validator matches the strong one of the same value.
+        own, other = (F.regexp_replace(F.col(c)[name], "^W/", "") for c in ("headers", "full_headers"))
+        return F.coalesce(own != other, F.lit(False))
 
     outcome = (
         F.when(F.col("response_id").isNull(), "no response")
