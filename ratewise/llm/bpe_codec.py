@@ -30,14 +30,18 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-# Words remembered per Python worker, and as many chunks of text: about 150 MB.
-REMEMBERED = 300_000
+# Words remembered per Python worker, and as many chunks of text: about 100 MB.
+REMEMBERED = 200_000
+# Documents coded in one go.
+_TEXTS_AT_ONCE = 512
 # Pairs of tokens whose fit is remembered.
-_PAIRS = 500_000
+_PAIRS = 200_000
 # Symbols of a word that are matched in one go.
 _BLOCK = 65_536
 # Tokens decoded in one go.
@@ -228,25 +232,21 @@ def _codec(tokenizer_file: str) -> BpeCodec:
     return BpeCodec(tokenizer_file)
 
 
-def encode(text: str, tokenizer_file: str) -> Column:
-    """The token ids of a column of texts, as little-endian 32-bit integers."""
+def coded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``id``, its token ``ids`` as little-endian 32-bit integers, and
+    ``decoded``, the text that these stand for."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = T.StructType([rows.schema["id"], *T._parse_datatype_string("ids binary, decoded string").fields])
+    columns = to_arrow_schema(schema)
 
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(tokenizer_file)
-        for texts in batches:
-            yield pd.Series([codec.encode(t) if t else b"" for t in texts], dtype=object)
-
-    return ids(text)
-
-
-def decode(ids: str, tokenizer_file: str) -> Column:
-    """The texts of a column of token ids."""
-
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer_file)
         for batch in batches:
-            yield pd.Series([codec.decode(i).decode() for i in batch], dtype=object)
-
-    return texts(ids)
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                some = batch.slice(at, _TEXTS_AT_ONCE)
+                ids = [codec.encode(text or "") for text in some["text"].to_pylist()]
+                texts = pa.array([codec.decode(i) for i in ids], pa.binary()).cast(columns.field("decoded").type)
+                arrays = [some["id"].cast(columns.field("id").type), pa.array(ids, columns.field("ids").type), texts]
+                yield pa.RecordBatch.from_arrays(arrays, schema=columns)
+
+    return rows.mapInArrow(code, schema)

@@ -142,10 +142,9 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def encoded_texts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that these decode to."""
     tokenizer = _tokenizer("word_bpe_49k.json", tokenizer_dir)
-    docs = _table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe_codec.encode("text", tokenizer).alias("ids")).select(
-        "doc_id",
+    return bpe_codec.coded(_table(spark, data_dir, "documents"), tokenizer).select(
+        F.col("id").alias("doc_id"),
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe_codec.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
