@@ -15,12 +15,16 @@ one in ten.
    another if both are in one rank group of d bytes to the left and of ``length - d`` bytes
    to the right. That compares bytes, not hashes, and sorts no string twice.
 
-Pieces that occur very often are not gathered: their strings are counted by a 128-bit digest,
-summed up per task first. Texts that are equal as a whole enter once; all of their strings
-are repeated.
+A bucket that is too full for one task is not gathered. Its strings are told apart by digests
+instead, many at once: those that begin within one stretch before their sample point share a
+core and lie in one hull. Equal hulls settle all of them as repeated, a core that occurs once
+settles them as not repeated, and only what lies between is halved and looked at again. Counts
+are summed up per task first, so a passage that most texts hold meets in no single task.
+
+Texts that are equal as a whole enter once; all of their strings are repeated.
 
 Defined results: a null text is empty; texts shorter than ``length`` hold no such string;
-matches never cross texts. Ids are longs.
+matches never cross texts. Rows that repeat an id have to repeat its text. Ids are longs.
 """
 
 from __future__ import annotations
@@ -34,16 +38,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.joins import broadcast_if_small
-from ratewise.session import materialize, scratch_folder
+from ratewise.session import materialize, materialize_counted, scratch_folder
 
 LENGTH = 200
 PIECE = 32
 # Bytes of text that are hashed in one go: about 50 bytes of memory for each.
 _AT_ONCE = 2_000_000
-# Sample points ranked in one go, whole buckets at a time.
+# The same number of hash bits decides everywhere; the others hold the place in what is hashed.
+_PLACE_BITS = np.uint64(22)
+# Sample points ranked in one go, whole buckets at a time: about 50 MB. Fuller buckets are split.
 RANKED_TOGETHER = 30_000
-# Pieces that occur more often are counted by digest.
-OFTEN = 100_000
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -73,7 +77,7 @@ def sample_points(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     """Hashes of all pieces and, for each start of a string, the place of its sample point."""
     hashed = piece_hashes(data)
     # The place in the low bits breaks ties and survives taking the minimum.
-    bits = np.uint64(max(1, int(len(hashed)).bit_length()))
+    bits = _PLACE_BITS
     least = (hashed >> bits << bits) | np.arange(len(hashed), dtype=np.uint64)
     window, reach = length - PIECE + 1, 1
     while reach < window:
@@ -194,7 +198,7 @@ def _ranked(length: int):
 
 
 def _contexts(length: int):
-    """Cuts the bytes around each sample point, or digests of its strings for frequent ones."""
+    """Cuts the bytes around each sample point: all strings that it serves."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -203,17 +207,61 @@ def _contexts(length: int):
                 data = text.encode()
                 for p in points:
                     first, last = p["first"], p["last"]
-                    if p["often"]:
-                        for s in range(first, last + 1):
-                            string = hashlib.blake2b(data[s : s + length], digest_size=16).digest()
-                            out.append((doc, p["piece"], s, s, s, True, string))
-                    else:
-                        out.append((doc, p["piece"], p["at"], first, last, False, data[first : last + length]))
-            yield pd.DataFrame(out, columns=["id", "piece", "at", "first", "last", "often", "context"])
+                    out.append((doc, p["piece"], p["at"], first, last, p["split"], data[first : last + length]))
+            yield pd.DataFrame(out, columns=["id", "piece", "at", "first", "last", "split", "context"])
 
     return cut
 
 
+def _counted(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """``rows`` with the number of rows that have their ``key``, as ``n_<key>``."""
+    several = rows.groupBy(key).agg(F.count(F.lit(1)).alias(f"n_{key}")).where(f"n_{key} > 1")
+    several, count = materialize_counted(several, f"{folder}/{key}")
+    return rows.join(broadcast_if_small(several, rows=count), key, "left").fillna(1, [f"n_{key}"])
+
+
+def repeated_in_full_buckets(contexts: DataFrame, length: int, folder: str) -> DataFrame:
+    """Runs ``id, first, last`` of repeated starts from ``id, piece, at, first, last, context``.
+
+    ``near`` and ``far`` are the distances of a row's starts from its sample point. They stay
+    within one stretch of ``width`` distances that begins at a multiple of it.
+    """
+    width = 1 << (length - PIECE).bit_length()
+    rows = contexts.select(
+        "id", "piece", "at", (F.col("at") - F.col("first")).alias("lead"), "context",
+        (F.col("at") - F.col("last")).alias("near"), (F.col("at") - F.col("first")).alias("far"),
+    )
+    runs = contexts.select("id", "first", "last").where("false")
+    while width > 1:
+        width //= 2
+        stretch = F.sequence(F.floor(F.col("near") / width), F.floor(F.col("far") / width))
+        rows = rows.withColumn("low", F.explode(F.transform(stretch, lambda number: number * width))).withColumns(
+            {"near": F.greatest("near", "low"), "far": F.least("far", F.col("low") + width - 1)}
+        )
+        hull = F.substring("context", (F.col("lead") - F.col("far") + 1).cast("int"), (F.col("far") - F.col("near") + length).cast("int"))
+        core = F.substring("context", (F.col("lead") - F.col("low") + 1).cast("int"), F.lit(length - width + 1))
+        rows = rows.withColumns(
+            {
+                "hull": F.md5(F.concat(F.concat_ws(" ", "piece", "near", "far", F.lit("")).cast("binary"), hull)),
+                "core": F.md5(F.concat(F.concat_ws(" ", "piece", "low", F.lit("")).cast("binary"), core)),
+            }
+        )
+        step = f"{folder}/{width}"
+        rows, count = materialize_counted(rows, f"{step}/rows")
+        if not count:
+            break
+        rows = _counted(_counted(rows, "hull", step), "core", step)
+        rows = materialize(rows.where("n_core > 1"), f"{step}/met")
+        settled = F.col("n_hull") > 1
+        runs = runs.unionByName(
+            rows.where(settled).select("id", (F.col("at") - F.col("far")).alias("first"), (F.col("at") - F.col("near")).alias("last"))
+        )
+        # One row of each settled hull stays, as others may share some of its strings.
+        rows = rows.where(~settled).unionByName(rows.where(settled).dropDuplicates(["hull"]))
+        rows = rows.select("id", "piece", "at", "lead", "context", "near", "far")
+    return runs
+
+
 def _merged(length: int):
     """From sorted runs of starts to the maximal spans of bytes they cover."""
 
@@ -231,10 +279,11 @@ def _merged(length: int):
 
 
 def repeated_spans(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, often: int = OFTEN
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, bucket: int = RANKED_TOGETHER
 ) -> DataFrame:
     """``id, begin, end`` for every text with repeated strings: the maximal spans of bytes that
-    such strings cover, as two arrays (``end`` is exclusive)."""
+    such strings cover, as two arrays (``end`` is exclusive). Buckets of more than ``bucket``
+    sample points are split."""
     folder = scratch_folder(docs.sparkSession, "repeated-strings")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     numbers = ", ".join(f"{c} array<long>" for c in ("piece", "at", "first", "last"))
@@ -264,23 +313,21 @@ def repeated_spans(
     serving = (
         points.join(seen, "piece")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("piece", "at", "first", "last", (F.col("n") > often).alias("often"))).alias("points"))
+        .agg(F.collect_list(F.struct("piece", "at", "first", "last", (F.col("n") > bucket).alias("split"))).alias("points"))
     )
     # A text can have thousands of sample points, so the planner decides by their size on disk.
     serving = materialize(serving, f"{folder}/serving")
     contexts = texts.join(serving, "id").mapInPandas(
-        _contexts(length), "id long, piece long, at long, first long, last long, often boolean, context binary"
+        _contexts(length), "id long, piece long, at long, first long, last long, split boolean, context binary"
     )
     contexts = materialize(contexts, f"{folder}/contexts")
     ranked = (
-        contexts.where("NOT often")
+        contexts.where("NOT split")
         .repartition("piece")
         .sortWithinPartitions("piece")
         .mapInPandas(_ranked(length), "id long, first long, last long")
     )
-    frequent = contexts.where("often")
-    repeated = frequent.groupBy("context").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("context")
-    runs = ranked.unionByName(frequent.join(repeated, "context").select("id", "first", "last"))
+    runs = ranked.unionByName(repeated_in_full_buckets(contexts.where("split").drop("split"), length, f"{folder}/full"))
     partly = (
         runs.groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))

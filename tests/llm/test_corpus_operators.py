@@ -81,11 +81,11 @@ def test_top_products_equal_a_full_search(spark):
     assert sorted((r[0], r[1], r[2], -r[3]) for r in got) == sorted(want)
 
 
-@pytest.mark.parametrize("often", [repeated_strings.OFTEN, 1])
-def test_repeated_strings_equal_a_count_of_all(docs, rows, often):
+@pytest.mark.parametrize("bucket", [repeated_strings.RANKED_TOGETHER, 1])
+def test_repeated_strings_equal_a_count_of_all(docs, rows, bucket):
     data = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(d[i : i + 40] for r in rows for d in [(r[1] or "").encode()] for i in range(len(d) - 39))
-    left = repeated_strings.remove_spans(docs, repeated_strings.repeated_spans(docs, length=40, often=often)).collect()
+    left = repeated_strings.remove_spans(docs, repeated_strings.repeated_spans(docs, length=40, bucket=bucket)).collect()
     for r in left:
         gone = {j for i in range(len(data[r["id"]]) - 39) if seen[data[r["id"]][i : i + 40]] > 1 for j in range(i, i + 40)}
         assert bytes(r["kept"]) == bytes(b for j, b in enumerate(data[r["id"]]) if j not in gone)
