@@ -27,19 +27,19 @@ PERMITTED = ["cache-control", "content-location", "date", "etag", "expires", "la
 
 def canonical_url(url: Column) -> Column:
     """A URL without scheme, ``www.``, default port, fragment, campaign parameters and final
-    slash, its host in lower case, its parameters in order and escapes only where needed."""
+    slash, its host in lower case, its parameters in order and escapes only for separators."""
     rest = F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(rest, r"^[^/?]*", 0)), r"^www\.|:(80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(rest, r"^[^/?]*(.*)$", 1), r"(?<=[?&])utm_[^&]*(&|$)", "")
     path = F.regexp_replace(path, r"/?[?&]*$", "")
-
-    def part(pattern: str, separator: str) -> Column:
-        pieces = F.split(F.regexp_extract(path, pattern, 1), separator)
-        # Decoding and encoding again writes every escape in one way; broken ones stay.
-        return F.transform(pieces, lambda x: F.coalesce(F.url_encode(F.try_url_decode(x)), x))
-
-    parameters = F.array_join(F.array_sort(part(r"\?(.*)$", "&")), "&")
-    return F.concat(host, F.array_join(part(r"^([^?]*)", "/"), "/"), F.when(parameters != "", F.concat(F.lit("?"), parameters)).otherwise(""))
+    for code in ("2b", "2f", "3d", "3f"):
+        path = F.when(F.contains(path, F.lit("%")), F.replace(path, F.lit(f"%{code}"), F.lit(f"%{code.upper()}"))).otherwise(path)
+    # Escapes that keep a separator from being one stay; broken ones leave the path as it is.
+    kept = F.regexp_replace(F.regexp_replace(path, r"%(2[356BF]|3[DF])", "%25$1"), r"\+", "%2B")
+    path = F.when(F.contains(path, F.lit("%")), F.coalesce(F.try_url_decode(kept), path)).otherwise(path)
+    parameters = F.array_join(F.array_sort(F.split(F.regexp_extract(path, r"\?(.*)$", 1), "&")), "&")
+    in_order = F.concat(F.regexp_extract(path, r"^[^?]*", 0), F.lit("?"), parameters)
+    return F.concat(host, F.when(F.contains(path, F.lit("&")) & F.contains(path, F.lit("?")), in_order).otherwise(path))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
