@@ -7,7 +7,7 @@ import pytest
 
 from ratewise.operators.effects import penalty_grid
 from ratewise.operators.joint import fit_joint_effects
-from ratewise.plans.deliveries import ingest_lines, merge_latest_ratings
+from ratewise.plans.deliveries import ingest_lines, merge_latest_ratings, rating_line_rejects
 from ratewise.session import input_name, publish_version, read_published
 from ratewise.streaming.deliveries import DeliveryStream
 
@@ -72,3 +72,24 @@ def test_uris_do_not_depend_on_the_working_folder():
 def test_a_grid_stays_below_its_stop():
     assert penalty_grid(0, 1, 0.35) == [0.0, 0.35, 0.7]
     assert penalty_grid(4, 5.5, 0.1)[-1] == 5.5 and len(penalty_grid(0, 15, 0.25)) == 61
+
+
+def test_running_tables_are_empty_while_no_line_was_valid(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+    _lines(spark, ("a.dat", 1, "junk", 3)).write.parquet(landing)
+    stream = DeliveryStream(spark, landing, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    stream.run_available()
+    assert stream.rejects().count() == 1
+    assert stream.daily_counts().count() == 0
+    assert stream.score_summary().count() == 0
+    history = spark.createDataFrame([(2, 4.0, 7)], "item_id long, rating double, ts long")
+    assert [tuple(r) for r in stream.item_stats(history).collect()] == [(2, 1, 4.0, 4.0, 7)]
+
+
+def test_rejects_of_files_that_came_later_are_reported(spark, tmp_path):
+    lines = f"{tmp_path}/rating_lines.parquet"
+    _lines(spark, ("a.dat", 1, "junk", 3)).write.parquet(lines)
+    assert rating_line_rejects(spark, str(tmp_path)).count() == 1
+    _lines(spark, ("b.dat", 1, "more junk", 4)).write.mode("append").parquet(lines)
+    spark.catalog.refreshByPath(lines)
+    assert rating_line_rejects(spark, str(tmp_path)).count() == 2
