@@ -1,12 +1,15 @@
-"""Jobs about how and when people rate: sittings, what was known before each rating, audiences."""
+"""Jobs about how and when people rate: sittings, what was known before each rating, audiences,
+lasting changes of a film's rating, and cohorts of users."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.operators import audience, time_slices
-from ratewise.session import dataset_folder
+from ratewise.functions.columns import utc_year
+from ratewise.operators import audience, levels, time_slices
+from ratewise.plans.models import GUEST_USER
+from ratewise.session import dataset_folder, materialize, scratch_folder
 from ratewise.sources.history import valid_ratings
 from ratewise.sources.tables import read_ratings
 
@@ -53,3 +56,38 @@ def distinct_users_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     so_far = Window.partitionBy("item_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("users").over(so_far))
     return yearly.withColumn("users_so_far", estimate).drop("users")
+
+
+def film_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each film kept one mean rating, to find the months in which it changed
+    for good. A film without such a month has one row."""
+    return levels.mean_levels(valid_ratings(read_ratings(spark, data_dir)), "item_id")
+
+
+def rating_trend_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean ratings per year and per year in which the users began, to tell whether ratings fell
+    because users grew stricter or because newcomers rate lower.
+
+    ``mean_vs_film`` compares each rating with its film's mean, so that the choice of films does
+    not count. The guest account and ratings without a time are left out.
+    """
+    folder = scratch_folder(spark, "cohorts")
+    rows = valid_ratings(read_ratings(spark, data_dir)).where((F.col("user_id") != GUEST_USER) & (F.col("ts") != 0))
+    rows = rows.select("user_id", "item_id", "rating", utc_year("ts").alias("year"))
+    users = materialize(rows.groupBy("user_id").agg(F.min("year").alias("cohort_year")), f"{folder}/users")
+    seen = rows.join(users, "user_id").groupBy("cohort_year", "year", "user_id", "item_id")
+    seen = materialize(seen.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")), f"{folder}/seen")
+
+    films = seen.groupBy("item_id").agg((F.sum("total") / F.sum("n")).alias("film_mean"))
+    per_film = seen.groupBy("cohort_year", "year", "item_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    ratings = per_film.join(films, "item_id").groupBy("cohort_year", "year").agg(
+        F.sum("n").alias("n_ratings"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        (F.sum(F.col("total") - F.col("n") * F.col("film_mean")) / F.sum("n")).alias("mean_vs_film"),
+    )
+    active = seen.select("cohort_year", "year", "user_id").distinct().groupBy("cohort_year", "year")
+    return (
+        ratings.join(active.agg(F.count(F.lit(1)).alias("n_active")), ["cohort_year", "year"])
+        .join(users.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("n_cohort")), "cohort_year")
+        .select("cohort_year", "year", "n_cohort", "n_active", "n_ratings", "mean_rating", "mean_vs_film")
+    )
