@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import ratewise.operators.effects as effects
+import ratewise.operators.profile as profile
 from ratewise.plans import datasets as D
 from ratewise.plans import explore, load, models
 from ratewise.sources.catalogue import latest_catalogue, parse_movie_lines
@@ -99,3 +100,16 @@ def test_rating_file_lines_that_are_no_ratings_are_set_aside_with_a_reason(spark
     assert [tuple(r) for r in read_rating_file(spark, str(tmp_path)).collect()] == [(1, 2, 3.5, 1000000000)]
     rejects = {r["value"]: r["reason"] for r in rating_file_rejects(spark, str(tmp_path)).collect()}
     assert rejects == dict(zip(lines[1:], ["bad_id", "field_count", "blank", "bad_rating", "bad_ts"]))
+
+
+def test_rows_stay_in_place_when_few_groups_are_large(spark):
+    rows = spark.range(1000).selectExpr("id % 10 * (id % 2) AS user_id", "id")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        large = profile.rows_of_large_groups(rows, "user_id", 200)
+        assert "SortMergeJoin" not in _plan(large)
+        assert large.count() == 500
+    finally:
+        spark.conf.set(limit, before)
