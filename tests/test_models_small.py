@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.operators import effects
 from ratewise.operators.effects import GROUP, effect_table, fit_effect_models, score_models
 from ratewise.operators.joint import fit_joint_effects
 from ratewise.operators.tuning import best_penalties, best_result_message
@@ -180,3 +181,16 @@ def test_film_attribute_shortcut_falls_back_when_not_a_function_of_the_film(spar
     plain = fit_effect_models(rows, {"m": (keys, [1.0])})["m"]
     short = fit_effect_models(rows, {"m": (keys, [1.0])}, determined_by_first=["release_year"])["m"]
     assert _effects(plain, 2, 1.0) == pytest.approx(_effects(short, 2, 1.0))
+
+
+def test_film_attributes_are_fitted_from_few_sums(spark, monkeypatch):
+    # Made-up ratings of 60 films that share two release years.
+    rows = spark.range(600).selectExpr(
+        "id % 10 AS user_id", "id % 60 AS item_id", "id % 7 / 2D AS rating", "'A' AS genres", "int(2000 + id % 2) AS release_year"
+    )
+    kept = []
+    write = effects.materialize
+    monkeypatch.setattr(effects, "materialize", lambda df, path: kept.append(write(df, path)) or kept[-1])
+    keys = ["item_id", "user_id", "genres", "release_year"]
+    fit_effect_models(rows, {"m": (keys, [1.0, 2.0])}, determined_by_first=["genres", "release_year"])
+    assert [df.count() for df in kept] == [2]
