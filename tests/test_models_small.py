@@ -64,6 +64,15 @@ def test_year_after_item_and_user(spark, derived):
     assert rmse == pytest.approx(0.314576, abs=1e-6)
 
 
+def test_a_model_takes_over_fitted_stages(spark):
+    rows, keys = _rows(spark, TRAIN), ["item_id", "user_id", "release_year"]
+    base = fit_effect_models(rows, {"base": (keys[:2], [0.5, 1.0])})["base"]
+    model = fit_effect_models(rows, {"m": (keys, [1.0])}, fitted=base)["m"]
+    assert model.stages[:2] == base.stages
+    assert _effects(model, 2, 1.0) == pytest.approx({1995: 1 / 24, 2001: -5 / 24})
+    assert score_models(_rows(spark, HOLDOUT), {"m": model}).first()["rmse"] == pytest.approx(0.314576, abs=1e-6)
+
+
 @pytest.mark.parametrize("derived", [(), ("genres", "release_year")])
 def test_full_model_fits_genre_before_year(spark, derived):
     m, rmse = _rmse(spark, ["item_id", "user_id", "genres", "release_year"], 1.0, derived)
