@@ -103,4 +103,4 @@ def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and holdout rows plus release year and rating month; writes the feature tables."""
-    return D.features(spark, data_dir).select(*D.FEATURE_COLUMNS)
+    return D.feature_tables(spark, data_dir).select(*D.FEATURE_COLUMNS)
