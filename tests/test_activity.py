@@ -54,6 +54,14 @@ def test_a_sitting_passes_midnight_and_ends_after_more_than_the_gap(spark):
     assert sittings(spark.createDataFrame([], SCHEMA), 30).count() == 0
 
 
+def test_only_users_with_very_many_rows_are_spread_over_days(spark):
+    rows = [(user, n % 3, 3.0, n * 7000) for user, times in ((1, 40), (2, 5)) for n in range(times)]
+    ratings = spark.createDataFrame([*rows, *rows[:4]], SCHEMA)
+    for large in (0, 10, 100):
+        found = sittings(ratings, 7000, large)
+        assert sorted(map(tuple, found.collect())) == _plain_sittings([*rows, *rows[:4]], 7000)
+
+
 def _replay(rows):
     """Every row with what earlier moments have shown, one moment after the other."""
     moments = defaultdict(list)
