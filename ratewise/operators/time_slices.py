@@ -28,22 +28,27 @@ def _large_keys(rows: DataFrame, key: str, large: int) -> DataFrame:
     return F.broadcast(materialize(counts.select(key), scratch_folder(rows.sparkSession, "large-keys")))
 
 
-def known_before(rows: DataFrame, key: str) -> DataFrame:
+def known_before(rows: DataFrame, key: str, large: int = LARGE_KEY) -> DataFrame:
     """``rows`` with ``<key>_n, <key>_total, <key>_last``: number, sum of ratings and latest time
     of the rows of the same ``key`` with a smaller ``ts``. Rows of one time don't see each other.
+    Rows without a key or time are left out.
     """
     n, total, last = (f"{key}_{x}" for x in ("n", "total", "last"))
     summaries = {n: F.count(F.lit(1)), total: F.sum("rating"), last: F.max("ts")}
-    rows = rows.withColumn("_day", _day())
+    rows = rows.dropna(subset=[key, "ts"])
+    keys = _large_keys(rows.select(key), key, large)
+    # The rows of other keys lie in one slice, without a day.
+    sliced = rows.join(keys.withColumn("_large", F.lit(True)), key, "left")
+    sliced = sliced.withColumn("_day", F.when(F.col("_large"), _day())).drop("_large")
     days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day = rows.groupBy(key, "_day").agg(*[s.alias(c) for c, s in summaries.items()])
+    day = rows.join(keys, key, "left_semi").groupBy(key, _day().alias("_day")).agg(*[s.alias(c) for c, s in summaries.items()])
     carried = day.select(
         key, "_day", F.sum(n).over(days).alias("_n"), F.sum(total).over(days).alias("_total"), F.max(last).over(days).alias("_last")
     )
     within = Window.partitionBy(key, "_day").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
-    own = rows.withColumns({c: s.over(within) for c, s in summaries.items()})
+    own = sliced.withColumns({c: s.over(within) for c, s in summaries.items()})
     zero, none = F.lit(0).cast("long"), F.lit(0.0)
-    return own.join(carried, [key, "_day"]).withColumns(
+    return own.join(carried, [key, "_day"], "left").withColumns(
         {
             n: F.col(n) + F.coalesce("_n", zero),
             total: F.coalesce(total, none) + F.coalesce("_total", none),

@@ -60,6 +60,8 @@ def test_only_users_with_very_many_rows_are_spread_over_days(spark):
     for large in (0, 10, 100):
         found = sittings(ratings, 7000, large)
         assert sorted(map(tuple, found.collect())) == _plain_sittings([*rows, *rows[:4]], 7000)
+        known = known_before(ratings, "user_id", large).where("user_id = 1 AND ts = 91000").first()
+        assert (known["user_id_n"], known["user_id_total"], known["user_id_last"]) == (17, 51.0, 84000)
 
 
 def _replay(rows):
