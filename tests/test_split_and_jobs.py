@@ -1,6 +1,7 @@
 """Properties of the split, and brute-force checks of jobs that have no reference SQL."""
 
 import datetime as dt
+import glob
 import math
 import os
 import tempfile
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ratewise.operators.split import repair_cold_start, stratified_sample, unseen_keys
 from ratewise.plans import deliveries, explore, models, recommend
 from ratewise.plans import datasets as D
+from ratewise.session import setting
 from ratewise.sources.history import valid_ratings
 from ratewise.sources.tables import read_ratings
 from ratewise.streaming.deliveries import DeliveryStream
@@ -195,6 +197,18 @@ def test_stream_survives_a_restart_without_loss_or_duplicates(spark):
     assert restarted.rejects().count() == 1
 
 
+def test_a_batch_writes_one_file_per_day(spark):
+    # Made-up deliveries: many ratings of two days.
+    at = dt.datetime(2016, 12, 1, tzinfo=dt.timezone.utc)
+    lines = [("a.dat", n, f"{n}::10::4::{1480000000 + n % 2 * 86400}", at) for n in range(60)]
+    root = tempfile.mkdtemp(prefix="stream-")
+    _land(spark, f"{root}/landing", [(0, lines)])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        DeliveryStream(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt").run_available()
+    days = glob.glob(f"{root}/out/store/batch=0/day=*")
+    assert [len(glob.glob(f"{day}/*.parquet")) for day in days] == [1, 1]
+
+
 def test_explore_job_writes_every_profile(spark, data_root):
     out = explore.explore_training_set(spark, f"{data_root}/sf0.001").collect()
     assert {r["profile"] for r in out} == set(explore.EXPLORE_PROFILES)
