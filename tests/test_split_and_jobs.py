@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import math
 import os
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -209,6 +210,17 @@ def test_a_batch_writes_one_file_per_day(spark):
     assert [len(glob.glob(f"{day}/*.parquet")) for day in days] == [1, 1]
 
 
+def test_a_job_fits_only_the_model_it_needs(spark, data_root, tmp_path):
+    for table in ("ratings", "movie_lines"):
+        shutil.copy(f"{data_root}/sf0.001/{table}.parquet", tmp_path)
+    folder = str(tmp_path)
+    alone = {r["item_id"]: r["effect"] for r in models.item_effects(spark, folder).collect()}
+    assert not D.has_object(spark, folder, "standard_models")
+    models.standard_models(spark, folder)
+    shared = {r["item_id"]: r["effect"] for r in models.item_effects(spark, folder).collect()}
+    assert alone == pytest.approx(shared)
+
+
 def test_explore_job_writes_every_profile(spark, data_root):
     out = explore.explore_training_set(spark, f"{data_root}/sf0.001").collect()
     assert {r["profile"] for r in out} == set(explore.EXPLORE_PROFILES)
